@@ -11,14 +11,23 @@ from decimal import Decimal
 import duckdb
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Spark type names and the DuckDB type each must correspond to
+SPARK_TO_DUCKDB = {
+    "string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE",
+    "float": "FLOAT", "date": "DATE", "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN",
+    "array<int>": "INTEGER[]", "array<string>": "VARCHAR[]",
+}
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    types = [str(d[1]) for d in cur.description]
+    return cols, types, cur.fetchall()
 
 
 def _norm(v):
@@ -51,9 +60,12 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> int:
     """Spark result equals the SQL result as a multiset (floats to 1e-9); returns row count."""
     got_cols = spark_df.columns
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    cols, want = duckdb_rows(data_dir, sql)
+    cols, types, want = duckdb_rows(data_dir, sql)
     want = [tuple(_norm(v) for v in r) for r in want]
     assert cols == got_cols, f"columns differ: spark {got_cols} sql {cols}"
+    got_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString())
+                 for f in spark_df.schema.fields]
+    assert got_types == types, f"types differ: spark {got_types} sql {types}"
     assert len(got) == len(want), f"row count: spark {len(got)} sql {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
