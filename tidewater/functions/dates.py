@@ -77,3 +77,18 @@ def wrapped_delay(actual: Column | str, scheduled: Column | str) -> Column:
 def clock_hour(col: Column | str) -> Column:
     """Hour 0-23 of an hhmm clock value, 24 read as 0."""
     return F.floor(_c(col) / 100).cast("int") % 24
+
+
+def floor_ntz(ts: Column | str, minutes: int = 60) -> Column:
+    """Truncate a TIMESTAMP_NTZ to a whole multiple of ``minutes`` within its hour or day.
+
+    Built from the wall-clock fields, so the result stays TIMESTAMP_NTZ and does
+    not depend on the session time zone.  ``minutes`` must divide 60 or 1440.
+    """
+    c = _c(ts)
+    if minutes >= 60:
+        hours = minutes // 60
+        hour = F.hour(c) - F.hour(c) % hours
+        return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), hour, F.lit(0), F.lit(0))
+    minute = F.minute(c) - F.minute(c) % minutes
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), minute, F.lit(0))
