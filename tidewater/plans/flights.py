@@ -11,6 +11,7 @@ from tidewater.functions.dates import clock_hour, wrapped_delay
 from tidewater.functions.text import route_label
 from tidewater.operators.dedupe import one_row_per_key
 from tidewater.operators.layout import partition_profile, spread_round_robin
+from tidewater.operators.learning import cross_fitted_scores
 from tidewater.operators.ranking import rank_within, top_k
 from tidewater.operators.sampling import sample_by_group
 from tidewater.operators.sketches import group_quantiles
@@ -365,3 +366,32 @@ SELECT id, count(DISTINCT reported_at) AS reports, min(reported_at) AS first_rep
 FROM flight_actuals a WHERE NOT EXISTS (SELECT 1 FROM flight_times f WHERE f.id = a.id)
 GROUP BY id
 """
+
+
+# --- cancellation model --------------------------------------------------------------------
+
+def cancellation_scores(flights: DataFrame, folds: int = 5) -> DataFrame:
+    """Out-of-sample probability of cancellation per flight id from its schedule alone.
+
+    Inputs are carrier, origin, destination, scheduled departure and arrival
+    hours, month and weekday of the flight date (one-hot) and log distance;
+    outcome columns (actual times) are never used.  Cross-fitted over folds
+    hashed from the id; flights without a known status are scored only.
+    """
+    f = flights_once(flights, "OP_CARRIER", "ORIGIN", "DEST", "DISTANCE", "CRS_DEP_TIME", "CRS_ARR_TIME",
+                     "FL_DATE", "CANCELLED")
+    prepared = (f.withColumn("_label", F.when(F.col("CANCELLED").isNotNull(), is_cancelled().cast("int")))
+                .withColumn("_dep_hour", clock_hour("CRS_DEP_TIME"))
+                .withColumn("_arr_hour", clock_hour("CRS_ARR_TIME"))
+                .withColumn("_month", F.month("FL_DATE"))
+                .withColumn("_weekday", F.dayofweek("FL_DATE"))
+                .withColumn("_log_distance", F.log1p(F.col("DISTANCE").cast("double"))))
+    scored = cross_fitted_scores(
+        prepared, label="_label",
+        categorical=["OP_CARRIER", "ORIGIN", "DEST", "_dep_hour", "_arr_hour", "_month", "_weekday"],
+        numeric=["_log_distance"], fold_keys=["id"], score="cancel_score", folds=folds)
+    return scored.select("id", "cancel_score")
+
+
+def flight_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellation_scores(table(spark, data_dir, FLIGHTS))
