@@ -38,22 +38,51 @@ def log_field(line: Column | str, name: str) -> Column:
 
 
 def log_time_utc(date_text: Column | str) -> Column:
-    """The bracketed local time converted to UTC as TIMESTAMP_NTZ, NULL if not real."""
+    """The bracketed local time converted to UTC as TIMESTAMP_NTZ, NULL if not real.
+
+    Text matching the time pattern has fixed width, so after one pattern
+    check the parts are cut out by position.
+    """
     c = _c(date_text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, LOG_TIME_PATTERN, i)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length)
+
+    def num(pos: int, length: int) -> Column:
+        return part(pos, length).try_cast("int")
 
     month_of = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
                               for x in (F.lit(m), F.lit(i + 1))])
-    local = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"), month_of[F.lower(part(2))], part(1).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int"))
-    offset = part(8).try_cast("int") * 60 + part(9).try_cast("int")
-    signed = F.when(part(7) == "-", -offset).otherwise(offset)
+    local = F.try_make_timestamp_ntz(num(8, 4), month_of[F.lower(part(4, 3))], num(1, 2),
+                                     num(13, 2), num(16, 2), num(19, 2))
+    offset = num(23, 2) * 60 + num(25, 2)
+    signed = F.when(part(22, 1) == "-", -offset).otherwise(offset)
     return F.when(c.rlike(LOG_TIME_PATTERN), F.timestamp_add("MINUTE", -signed, local))
 
 
+# Separator for the one-pass field split; lines that contain it take the per-field path.
+_FIELD_SEPARATOR = "\u0000"
+
+
+def split_fields(line: Column | str) -> Column:
+    """All groups of a good line as an array from a single regex pass (NULL if the line holds a NUL).
+
+    One ``regexp_replace`` rewrites the whole line to its groups joined by
+    NUL and ``split`` cuts them apart.  Put the array in its own column so the
+    regex runs once per line, then read fields with ``field_of``.
+    """
+    c = _c(line)
+    joined = F.regexp_replace(c, COMBINED_LOG_PATTERN,
+                              _FIELD_SEPARATOR.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1)))
+    return F.when(~c.contains(_FIELD_SEPARATOR), F.split(joined, _FIELD_SEPARATOR, len(LOG_FIELDS)))
+
+
+def field_of(parts: Column | str, line: Column | str, name: str) -> Column:
+    """A field from the ``split_fields`` array, or by its own regex when the array is NULL."""
+    p = _c(parts)
+    return F.when(p.isNull(), log_field(line, name)).otherwise(p[LOG_FIELDS.index(name)])
+
+
 def referrer_site(referrer: Column | str) -> Column:
     """Referrer cut before its third slash (scheme and host), or all of it."""
     return F.substring_index(_c(referrer), "/", 3)

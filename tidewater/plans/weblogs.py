@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import floor_ntz
-from tidewater.functions.weblog import is_good_line, log_field, log_time_utc, referrer_site
+from tidewater.functions.weblog import field_of, is_good_line, log_time_utc, referrer_site, split_fields
 from tidewater.operators.ranking import top_k
 from tidewater.operators.sessions import sessionize
 from tidewater.operators.sketches import group_distinct_estimate, heavy_hitters
@@ -36,15 +36,17 @@ def good_lines(lines: DataFrame, on_bad: str = "drop", column: str = "value") ->
 
 def log_records(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     """``ip, date, request, referrer`` text of each good line."""
-    good = good_lines(lines, on_bad)
-    return good.select(*[log_field("value", n).alias(n) for n in ("ip", "date", "request", "referrer")])
+    good = good_lines(lines, on_bad).select("value", split_fields("value").alias("_parts"))
+    return good.select(*[field_of("_parts", "value", n).alias(n) for n in ("ip", "date", "request", "referrer")])
 
 
 def full_log_records(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     """All eleven fields of each good line, status and bytes as numbers, time as UTC."""
-    good = good_lines(lines, on_bad)
-    f = {n: log_field("value", n) for n in ("ip", "client", "user", "date", "cmd", "request", "proto",
-                                              "status", "bytes", "referrer", "agent")}
+    good = good_lines(lines, on_bad).select("value", split_fields("value").alias("_parts"))
+    f = {n: field_of("_parts", "value", n) for n in ("ip", "client", "user", "date", "cmd", "request", "proto",
+                                                      "status", "bytes", "referrer", "agent")}
+    good = good.select(*[f[n].alias(n) for n in f])
+    f = {n: F.col(n) for n in f}
     return good.select(
         f["ip"].alias("ip"), f["client"].alias("client"), f["user"].alias("user"), f["date"].alias("date"),
         log_time_utc(f["date"]).alias("ts"), f["cmd"].alias("cmd"), f["request"].alias("request"),
