@@ -76,3 +76,11 @@ def test_age_quantiles_within_rank_error(spark, odd_dir):
         target = max(1, -(-n // 2))
         ok = [v for i, v in enumerate(vals, 1) if abs(i - target) <= 0.01 * n]
         assert got[country] in ok
+
+
+def test_counts_from_csv_with_header(spark, odd_dir, tmp_path):
+    from tidewater.sinks.files import write_csv
+    survey = table(spark, odd_dir, S.SURVEY)
+    write_csv(survey, str(tmp_path / "survey"), header=True)
+    got = S.country_counts_from_csv(spark, str(tmp_path / "survey"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, S.country_counts(survey).collect()))

@@ -10,7 +10,7 @@ from tidewater.operators.dedupe import duplicates_with_copies
 from tidewater.operators.learning import cross_fitted_scores
 from tidewater.operators.sketches import group_quantiles
 from tidewater.session import table
-from tidewater.sources.files import read_headerless
+from tidewater.sources.files import read_csv_inferred, read_headerless
 
 SURVEY = "survey_responses"
 AGE_LIMIT = 40
@@ -38,6 +38,11 @@ def country_counts_sql(spark: SparkSession, survey: DataFrame, age_limit: int =
         args={"limit": age_limit}, survey=survey)
 
 
+def country_counts_from_csv(spark: SparkSession, path: str, age_limit: int = AGE_LIMIT) -> DataFrame:
+    """Under-limit respondents per country from survey CSV files with a header row."""
+    return country_counts(read_csv_inferred(spark, path), age_limit)
+
+
 def survey_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents younger than 40 per country."""
     return country_counts(table(spark, data_dir, SURVEY))
