@@ -395,3 +395,35 @@ def cancellation_scores(flights: DataFrame, folds: int = 5) -> DataFrame:
 
 def flight_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellation_scores(table(spark, data_dir, FLIGHTS))
+
+
+# --- on-time performance -------------------------------------------------------------------
+
+ON_TIME_MINUTES = 15
+
+
+def flight_arrival_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier: flown flights with an arrival time, mean arrival delay and on-time share.
+
+    A flight is on time when it arrives less than 15 minutes after schedule;
+    delays wrap around midnight as for departures.
+    """
+    f = flights_once(table(spark, data_dir, FLIGHTS), "OP_CARRIER", "ARR_TIME", "CRS_ARR_TIME", "CANCELLED")
+    flown = f.where((F.col("CANCELLED") == 0) & F.col("ARR_TIME").isNotNull())
+    delay = wrapped_delay("ARR_TIME", "CRS_ARR_TIME")
+    return (flown.withColumn("_delay", delay).groupBy("OP_CARRIER")
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg("_delay").alias("avg_arr_delay"),
+                 F.count_if(F.col("_delay") < ON_TIME_MINUTES).alias("on_time"))
+            .withColumn("on_time_rate", F.col("on_time") / F.col("flights")))
+
+
+FLIGHT_ARRIVAL_DELAY_BY_CARRIER_SQL = """
+WITH f AS (SELECT DISTINCT id, OP_CARRIER, ARR_TIME, CRS_ARR_TIME, CANCELLED FROM flight_times),
+d AS (SELECT OP_CARRIER,
+             (((ARR_TIME // 100 % 24) * 60 + ARR_TIME % 100) - ((CRS_ARR_TIME // 100 % 24) * 60 + CRS_ARR_TIME % 100)
+              + 720 + 1440 * 2) % 1440 - 720 AS delay
+      FROM f WHERE CANCELLED = 0 AND ARR_TIME IS NOT NULL)
+SELECT OP_CARRIER, count(*) AS flights, avg(delay) AS avg_arr_delay, count(*) FILTER (WHERE delay < 15) AS on_time,
+       (count(*) FILTER (WHERE delay < 15))::DOUBLE / count(*) AS on_time_rate
+FROM d GROUP BY OP_CARRIER
+"""

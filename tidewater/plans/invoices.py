@@ -354,3 +354,27 @@ SELECT x.StockCode AS code_a, y.StockCode AS code_b, count(*) AS invoices
 FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode < y.StockCode
 GROUP BY 1, 2 HAVING count(*) >= 5
 """
+
+
+def new_customers_by_month(typed: DataFrame) -> DataFrame:
+    """Customers per month of their first dated invoice line, with that month's value from them."""
+    dated = typed.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
+    first = dated.groupBy("CustomerID").agg(F.trunc(F.min("InvoiceDate"), "month").alias("month"))
+    first_month_value = (dated.withColumn("month", F.trunc("InvoiceDate", "month"))
+                         .join(first, ["CustomerID", "month"])
+                         .groupBy("month").agg(money(F.sum(line_value("UnitPrice", "Quantity"))).alias("first_month_value")))
+    counts = first.groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"))
+    return counts.join(first_month_value, "month").select("month", "new_customers", "first_month_value")
+
+
+def invoice_new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return new_customers_by_month(type_invoices(table(spark, data_dir, INVOICES)))
+
+
+INVOICE_NEW_CUSTOMERS_BY_MONTH_SQL = TYPED_INVOICES_CTE + """,
+d AS (SELECT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, cents * Quantity AS v
+      FROM money WHERE CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL),
+f AS (SELECT CustomerID, min(month) AS month FROM d GROUP BY CustomerID)
+SELECT f.month, count(DISTINCT f.CustomerID) AS new_customers, CAST(round(sum(d.v), 2) AS DOUBLE) AS first_month_value
+FROM f JOIN d ON f.CustomerID = d.CustomerID AND f.month = d.month GROUP BY f.month
+"""

@@ -203,3 +203,24 @@ t AS (SELECT ip, ts, CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NUL
 s AS (SELECT ip, ts, sum(new_session) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM t)
 SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS hits FROM s GROUP BY ip, sid
 """
+
+
+def access_log_crawler_share_by_day(spark: SparkSession, data_dir: str,
+                                    marker: str = "(?i)(bot|crawl|spider)") -> DataFrame:
+    """Per UTC day: requests, requests from crawler agents and their share.
+
+    A crawler agent is one whose text matches ``marker`` (by default bot,
+    crawl or spider in any case).
+    """
+    r = full_log_records(table(spark, data_dir, ACCESS_LOG))
+    return (r.groupBy(F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("agent").rlike(marker)).alias("crawler_requests"))
+            .withColumn("crawler_share", F.col("crawler_requests") / F.col("requests")))
+
+
+ACCESS_LOG_CRAWLER_SHARE_BY_DAY_SQL = FULL_RECORDS_CTE + """
+SELECT CAST(ts AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE regexp_matches(agent, '(?i)(bot|crawl|spider)')) AS crawler_requests,
+       (count(*) FILTER (WHERE regexp_matches(agent, '(?i)(bot|crawl|spider)')))::DOUBLE / count(*) AS crawler_share
+FROM r GROUP BY 1
+"""
