@@ -31,10 +31,15 @@ def test_partitioned_json_round_trip(spark, request, which):
 
 
 def test_json_export_caps_records_and_reruns(spark, sf001):
-    out = os.path.join(tempfile.mkdtemp(prefix="json-cap-"), "flights")
+    base = tempfile.mkdtemp(prefix="json-cap-")
+    out = os.path.join(base, "flights")
     flights = table(spark, sf001, FL.FLIGHTS)
     X.export_partitioned_json(flights, out, max_records_per_file=500)
-    X.export_partitioned_json(flights, out, max_records_per_file=500)
+    with pytest.raises(Exception):
+        X.export_partitioned_json(flights, out, max_records_per_file=500)
+    rerun = os.path.join(base, "flights-rerun")
+    X.export_partitioned_json(flights, rerun, max_records_per_file=500)
+    assert X.read_partitioned_json(spark, rerun).count() == flights.count()
     counts = {r.OP_CARRIER + "/" + r.ORIGIN: r["count"]
               for r in flights.groupBy("OP_CARRIER", "ORIGIN").count().collect()}
     for folder in glob.glob(os.path.join(out, "OP_CARRIER=*", "ORIGIN=*")):

@@ -36,7 +36,11 @@ def read_partitioned_json(spark: SparkSession, path: str, schema: str = FLIGHT_T
 
 
 def flight_partitioned_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every flight row as JSON lines per carrier and origin folder, at most 10,000 per file."""
+    """Every flight row as JSON lines per carrier and origin folder, at most 10,000 per file.
+
+    Each run writes a new folder (or the caller's ``output``, which must not
+    exist yet) and returns it read back; readers take the newest folder.
+    """
     path = output or fresh_folder(spark, "flight_json_export")
     export_partitioned_json(table(spark, data_dir, FLIGHTS), path)
     return read_partitioned_json(spark, path)

@@ -300,7 +300,11 @@ def merge_status(flights: DataFrame, actuals: DataFrame) -> DataFrame:
 
 def flight_status_merge(spark: SparkSession, data_dir: str, database: str = "flight_db",
                         table_name: str = "flight_status", location: str | None = None) -> DataFrame:
-    """Upsert each flight's latest report and save the result as a catalog table."""
+    """Upsert each flight's latest report and save the result as a catalog table.
+
+    Each run writes a new location and points the table name at it, so the
+    previous version is replaced in the catalog without deleting its files.
+    """
     flights = table(spark, data_dir, FLIGHTS)
     actuals = table(spark, data_dir, ACTUALS)
     orphans = actuals.select("id").join(flights.select("id"), "id", "left_anti")
@@ -309,7 +313,8 @@ def flight_status_merge(spark: SparkSession, data_dir: str, database: str = "fli
     create_database(spark, database)
     name = f"`{database}`.`{table_name}`"
     merged = merge_status(flights, actuals)
-    (merged.write.mode("overwrite").format("parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (merged.write.mode("errorifexists").format("parquet")
      .option("path", location or fresh_folder(spark, f"{database}.{table_name}")).saveAsTable(name))
     return spark.table(name)
 

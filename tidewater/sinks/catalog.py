@@ -2,8 +2,10 @@
 
 Bucketed tables are stored pre-partitioned (and optionally pre-sorted) by
 their keys, so later joins and aggregations on those keys read them without
-a shuffle.  Tables are written to an explicit location so a rerun in a new
-session never collides with files an earlier session left behind.
+a shuffle.  Tables are written to an explicit, new location: replacing a
+table drops only its catalog entry and points the name at the new files, so
+no files are deleted and a rerun in a new session never collides with files
+an earlier session left behind.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ def create_database(spark: SparkSession, name: str) -> str:
 def save_bucketed_table(df: DataFrame, table: str, buckets: int, keys: Sequence[str], *,
                         location: str, sort_keys: Sequence[str] | None = None,
                         fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Save ``df`` as ``table`` in ``buckets`` buckets on ``keys``, replacing it.
+    """Save ``df`` as ``table`` at the new ``location`` in ``buckets`` buckets on ``keys``.
+
+    An existing table of that name is dropped from the catalog first (its
+    files stay); the location must not exist yet.
 
     Rows are hash-partitioned on the keys into exactly ``buckets`` tasks first,
     so each task writes one file per bucket and all of a key's rows land in
@@ -32,7 +37,7 @@ def save_bucketed_table(df: DataFrame, table: str, buckets: int, keys: Sequence[
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     writer = (df.repartition(buckets, *[F.col(k) for k in keys]).write.format(fmt)
-              .mode("overwrite").option("path", location).bucketBy(buckets, *keys))
+              .mode("errorifexists").option("path", location).bucketBy(buckets, *keys))
     if sort_keys:
         writer = writer.sortBy(*sort_keys)
     for k, v in (options or {}).items():

@@ -1,4 +1,9 @@
-"""File writers.  Every writer replaces what is at its target path."""
+"""File writers.
+
+A writer never deletes: it fails when its target path already exists.  Write
+each run to a new folder (``tidewater.session.fresh_folder``) and read the
+newest one; that is how the jobs replace earlier output.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +18,7 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def write_avro(df: DataFrame, path: str) -> None:
-    df.write.format(AVRO_FORMAT).mode("overwrite").save(path)
+    df.write.format(AVRO_FORMAT).mode("errorifexists").save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +58,7 @@ def write_json_partitioned(df: DataFrame, path: str, keys: Sequence[str],
     with many rows is written by several tasks in parallel.
     """
     spread = spread_by_key_size(df, keys, max_records_per_file or 1_000_000)
-    out = spread.write.mode("overwrite").partitionBy(*keys)
+    out = spread.write.mode("errorifexists").partitionBy(*keys)
     if max_records_per_file:
         out = out.option("maxRecordsPerFile", max_records_per_file)
     out.json(path)
@@ -61,14 +66,14 @@ def write_json_partitioned(df: DataFrame, path: str, keys: Sequence[str],
 
 def write_single_parquet(df: DataFrame, path: str) -> None:
     """One Parquet data file.  For small results only: one task writes it."""
-    df.repartition(1).write.mode("overwrite").parquet(path)
+    df.repartition(1).write.mode("errorifexists").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, *, header: bool = True,
               date_format: str | None = None) -> None:
     """Standard CSV: fields with a comma, quote or line break quoted, quotes doubled,
     NULL as an empty field, outer spaces kept."""
-    out = (df.write.mode("overwrite").option("header", header).option("escape", '"')
+    out = (df.write.mode("errorifexists").option("header", header).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if date_format:
         out = out.option("dateFormat", date_format)
@@ -77,7 +82,7 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True,
 
 def write_json(df: DataFrame, path: str, *, date_format: str | None = None) -> None:
     """JSON lines; NULL fields are omitted."""
-    out = df.write.mode("overwrite")
+    out = df.write.mode("errorifexists")
     if date_format:
         out = out.option("dateFormat", date_format)
     out.json(path)
@@ -85,4 +90,4 @@ def write_json(df: DataFrame, path: str, *, date_format: str | None = None) -> N
 
 def write_text(df: DataFrame, path: str) -> None:
     """One line per row of a single string column."""
-    df.write.mode("overwrite").text(path)
+    df.write.mode("errorifexists").text(path)
