@@ -1,14 +1,13 @@
 import os
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tidewater.plans import flights as FL
 from tidewater.plans import weblogs as W
 from tidewater.session import table
 from tidewater.streaming import jobs
-from tidewater.streaming.jobs import merge_sessions
+from tidewater.operators.sessions import stitch_sessions
 
 
 def _write_chunks(df, folder, chunks, start=0):
@@ -65,11 +64,14 @@ def test_sessions_stream_merges_late_lines(spark, odd_dir):
     assert _rows(got) == _rows(want)
 
 
-def test_merge_sessions_bridges_gap():
-    t = pd.to_datetime
-    state = pd.DataFrame({"start": t(["2024-03-01 10:00", "2024-03-01 11:00"]),
-                          "end": t(["2024-03-01 10:20", "2024-03-01 11:10"]), "hits": [3, 2]})
-    merged = merge_sessions(state, pd.Series(t(["2024-03-01 10:40"])), 1800)
-    assert len(merged) == 1 and merged.hits.iloc[0] == 6
-    apart = merge_sessions(state, pd.Series(t(["2024-03-01 12:00"])), 1800)
-    assert list(apart.hits) == [3, 2, 1]
+def test_stitch_bridges_gap_and_overlap(spark):
+    # made-up stored sessions of one client, plus a late one-line session between them
+    rows = [("a", "2024-03-01 10:00:00", "2024-03-01 10:20:00", 3), ("a", "2024-03-01 11:00:00", "2024-03-01 11:10:00", 2),
+            ("a", "2024-03-01 10:40:00", "2024-03-01 10:40:00", 1), ("b", "2024-03-01 10:05:00", "2024-03-01 10:06:00", 1),
+            ("b", "2024-03-01 10:00:00", "2024-03-01 10:30:00", 4), ("b", "2024-03-01 11:30:01", "2024-03-01 11:30:01", 1)]
+    df = spark.createDataFrame(rows, "ip string, s string, e string, hits bigint").select(
+        "ip", F.to_timestamp_ntz("s").alias("session_start"), F.to_timestamp_ntz("e").alias("session_end"), "hits")
+    got = sorted((r.ip, str(r.session_start), str(r.session_end), r.hits) for r in stitch_sessions(df, "ip").collect())
+    assert got == [("a", "2024-03-01 10:00:00", "2024-03-01 11:10:00", 6),
+                   ("b", "2024-03-01 10:00:00", "2024-03-01 10:30:00", 5),
+                   ("b", "2024-03-01 11:30:01", "2024-03-01 11:30:01", 1)]

@@ -34,10 +34,24 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
                .withColumn("_sid", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
                .groupBy("_k", "_chunk", "_sid")
                .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_hits")))
-    w2 = Window.partitionBy("_k").orderBy("_start")
-    merged = (local.withColumn("_new", _gap_exceeded(F.lag("_end").over(w2), F.col("_start"), gap_seconds).cast("int"))
-                   .withColumn("_gsid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))))
-    return (merged.groupBy("_k", "_gsid")
-            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
-                 F.sum("_hits").alias("hits"))
-            .select(F.col("_k").alias(key), "session_start", "session_end", "hits"))
+    return stitch_sessions(local.select(F.col("_k").alias(key), F.col("_start").alias("session_start"),
+                                       F.col("_end").alias("session_end"), F.col("_hits").alias("hits")),
+                           key, gap_seconds)
+
+
+def stitch_sessions(sessions: DataFrame, key: str, gap_seconds: int = 1800) -> DataFrame:
+    """Merge sessions of a key whose gap is within the limit (they may overlap).
+
+    Input and output are ``key, session_start, session_end, hits``.  Sessions
+    are ordered by start; one starts a new run when it begins more than the
+    gap after the latest end seen so far in its key.  The window runs over
+    sessions, not events, so a busy key costs few rows.
+    """
+    w = Window.partitionBy(key).orderBy("session_start", "session_end")
+    latest_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (sessions.withColumn("_new", _gap_exceeded(latest_end, F.col("session_start"), gap_seconds).cast("int"))
+            .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return (runs.groupBy(key, "_run")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("hits").alias("hits"))
+            .select(key, "session_start", "session_end", F.col("hits").cast("bigint").alias("hits")))
