@@ -258,7 +258,7 @@ def invoice_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_segments(type_invoices(table(spark, data_dir, INVOICES)))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB dialect) ----------------------------------
 
 _DATE_RE2 = r"^(\d{2})-(\d{2})-(\d{4}) (\d{1,2})\.(\d{2})$"
 TYPED_INVOICES_CTE = f"""

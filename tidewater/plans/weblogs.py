@@ -138,7 +138,7 @@ def access_log_heavy_referrers_approx(spark: SparkSession, data_dir: str, share:
     return heavy_hitters(r.select(referrer_site("referrer").alias("referrer")), "referrer", share)
 
 
-# Reference SQL.  RE2 spells Java's \s and \S out, since RE2's \s lacks the vertical tab.
+# The same results stated in SQL (DuckDB dialect).  RE2 spells Java's \s and \S out, since RE2's \s lacks the vertical tab.
 _S = r"[^ \t\n\x0B\f\r]"
 _W = r"[ \t\n\x0B\f\r]"
 GOOD_LINE_RE2 = (
