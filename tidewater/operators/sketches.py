@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import ensure_checkpoint_dir
+
 # percentile_approx accuracy: the rank error is at most n / accuracy
 QUANTILE_ACCURACY = 10_000
 
@@ -38,9 +40,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float, count: str = "approx_co
     """Keys holding at least ``share`` of all rows, with their counts.
 
     Counts are exact: a grouped count is already distributed and merged
-    map-side.  The total is a scalar subquery over the per-key counts, so no
-    stage holds more than one key's partial counts.
+    map-side.  The per-key counts are checkpointed to the shared folder, so
+    the input is read once; the total is a scalar subquery over them.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias(count))
+    ensure_checkpoint_dir(df.sparkSession)
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias(count)).checkpoint(eager=True)
     total = per_key.agg(F.sum(count)).scalar()
     return per_key.where(F.col(count) >= F.lit(share) * total)
