@@ -20,11 +20,13 @@ def birthdays(people: DataFrame, pivot: int = SHORT_YEAR_PIVOT) -> DataFrame:
     """One row per distinct (name, birthday) with a unique id, latest birthday first.
 
     The id is assigned after de-duplication, so it is unique across output
-    rows; NULL birthdays sort last.
+    rows; NULL birthdays sort last.  Name and id break ties, so the range
+    partitioning of the sort can split a very common birthday (or the NULL
+    group) over several tasks.
     """
     pairs = with_birthday(people, pivot).select("name", "birthday").distinct()
     return (pairs.select("name", F.monotonically_increasing_id().alias("id"), "birthday")
-            .orderBy(F.col("birthday").desc_nulls_last()))
+            .orderBy(F.col("birthday").desc_nulls_last(), F.col("name").asc(), F.col("id").asc()))
 
 
 def people_birthdays(spark: SparkSession, data_dir: str) -> DataFrame:
