@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -9,8 +11,9 @@ from tidewater.plans import survey as S
 from tidewater.session import table
 
 
-def test_cancellation_model_quality_and_shape(spark):
-    data_dir = os.path.join(data_root(), "sf0.1")
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_cancellation_model_quality_and_shape(spark, sf):
+    data_dir = os.path.join(data_root(), sf)
     scores = FL.flight_cancellation_model(spark, data_dir)
     flights = table(spark, data_dir, FL.FLIGHTS)
     assert scores.count() == flights.select("id").distinct().count()

@@ -378,22 +378,20 @@ GROUP BY id
 def cancellation_scores(flights: DataFrame, folds: int = 5) -> DataFrame:
     """Out-of-sample probability of cancellation per flight id from its schedule alone.
 
-    Inputs are carrier, origin, destination, scheduled departure and arrival
-    hours, month and weekday of the flight date (one-hot) and log distance;
-    outcome columns (actual times) are never used.  Cross-fitted over folds
+    Inputs are the carrier, scheduled departure hour, month and weekday of the
+    flight date (one-hot) and log distance; outcome columns (actual times) are
+    never used.  Airport and date categories are left out: they carry little
+    signal per flight and make small tables overfit.  Cross-fitted over folds
     hashed from the id; flights without a known status are scored only.
     """
-    f = flights_once(flights, "OP_CARRIER", "ORIGIN", "DEST", "DISTANCE", "CRS_DEP_TIME", "CRS_ARR_TIME",
-                     "FL_DATE", "CANCELLED")
+    f = flights_once(flights, "OP_CARRIER", "DISTANCE", "CRS_DEP_TIME", "FL_DATE", "CANCELLED")
     prepared = (f.withColumn("_label", F.when(F.col("CANCELLED").isNotNull(), is_cancelled().cast("int")))
                 .withColumn("_dep_hour", clock_hour("CRS_DEP_TIME"))
-                .withColumn("_arr_hour", clock_hour("CRS_ARR_TIME"))
                 .withColumn("_month", F.month("FL_DATE"))
                 .withColumn("_weekday", F.dayofweek("FL_DATE"))
                 .withColumn("_log_distance", F.log1p(F.col("DISTANCE").cast("double"))))
     scored = cross_fitted_scores(
-        prepared, label="_label",
-        categorical=["OP_CARRIER", "ORIGIN", "DEST", "_dep_hour", "_arr_hour", "_month", "_weekday"],
+        prepared, label="_label", categorical=["OP_CARRIER", "_dep_hour", "_month", "_weekday"],
         numeric=["_log_distance"], fold_keys=["id"], score="cancel_score", folds=folds)
     return scored.select("id", "cancel_score")
 
