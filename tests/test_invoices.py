@@ -1,4 +1,3 @@
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
