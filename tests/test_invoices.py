@@ -113,3 +113,15 @@ def test_customer_segments_cover_customers(spark, sf001):
     customers = table(spark, sf001, I.INVOICES).where("CustomerID IS NOT NULL").select("CustomerID").distinct()
     assert seg.count() == customers.count()
     assert seg.select("segment").distinct().count() >= 2
+
+
+def test_reports_written_from_one_load(spark, odd_dir, tmp_path):
+    import os
+    paths = I.write_invoice_reports(spark, odd_dir, str(tmp_path / "reports"))
+    assert set(paths) == {"totals", "values", "weekly", "running_total"}
+    weekly_files = [f for f in os.listdir(paths["weekly"]) if f.endswith(".parquet")]
+    assert len(weekly_files) == 1
+    typed = I.type_invoices(table(spark, odd_dir, I.INVOICES))
+    for name, want in I.invoice_reports(typed).items():
+        got = spark.read.parquet(paths[name])
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

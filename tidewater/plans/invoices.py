@@ -14,6 +14,7 @@ from tidewater.functions.dates import parse_invoice_date
 from tidewater.functions.money import cents, exact_mean, line_value, money
 from tidewater.operators.dedupe import duplicates_with_copies
 from tidewater.operators.itemsets import frequent_itemsets, frequent_pairs
+from tidewater.operators.layout import cached
 from tidewater.operators.learning import kmeans_segments
 from tidewater.operators.ranking import top_k_per_group
 from tidewater.operators.sketches import group_quantiles
@@ -133,11 +134,31 @@ def running_total(typed: DataFrame) -> DataFrame:
                     money(F.sum("_value").over(frame)).alias("RunningTotal"))
 
 
+def write_invoice_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> dict[str, str]:
+    """Load and type the invoices once, cached, and write the four invoice reports from them.
+
+    Writes ``totals``, ``values``, ``weekly`` (one Parquet data file) and
+    ``running_total`` under ``output`` (a new folder by default) and returns
+    the folder of each.  The cache is released when the reports are written.
+    """
+    base = output or fresh_folder(spark, "invoice_reports")
+    typed = type_invoices(table(spark, data_dir, INVOICES)).select(
+        "InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "Country")
+    paths = {}
+    with cached(typed):
+        for name, report in invoice_reports(typed).items():
+            paths[name] = f"{base}/{name}"
+            if name == "weekly":
+                write_single_parquet(report, paths[name])
+            else:
+                report.write.mode("errorifexists").parquet(paths[name])
+    return paths
+
+
 def invoice_weekly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Weekly summary written as a single Parquet data file and read back."""
-    path = output or fresh_folder(spark, "invoice_weekly_summary")
-    write_single_parquet(weekly_summary(type_invoices(table(spark, data_dir, INVOICES))), path)
-    return spark.read.parquet(path)
+    """Weekly summary written as a single Parquet data file (with the other reports) and read back."""
+    paths = write_invoice_reports(spark, data_dir, output)
+    return spark.read.parquet(paths["weekly"])
 
 
 def invoice_weekly_summary_iso_year(spark: SparkSession, data_dir: str) -> DataFrame:
