@@ -34,15 +34,26 @@ def good_lines(lines: DataFrame, on_bad: str = "drop", column: str = "value") ->
     raise ValueError(f"on_bad must be 'drop' or 'fail', not {on_bad!r}")
 
 
+def _split_good_lines(lines: DataFrame, on_bad: str) -> DataFrame:
+    """Good lines with all their fields split out once, as ``value, _parts``.
+
+    The split array goes through a one-element ``explode``: Catalyst cannot
+    push a later filter on a parsed field (a NULL time, a ``-`` referrer)
+    below that Generate, so the filter reads the split fields instead of
+    re-running the line regex once per reference.
+    """
+    return good_lines(lines, on_bad).select("value", F.explode(F.array(split_fields("value"))).alias("_parts"))
+
+
 def log_records(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     """``ip, date, request, referrer`` text of each good line."""
-    good = good_lines(lines, on_bad).select("value", split_fields("value").alias("_parts"))
+    good = _split_good_lines(lines, on_bad)
     return good.select(*[field_of("_parts", "value", n).alias(n) for n in ("ip", "date", "request", "referrer")])
 
 
 def full_log_records(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     """All eleven fields of each good line, status and bytes as numbers, time as UTC."""
-    good = good_lines(lines, on_bad).select("value", split_fields("value").alias("_parts"))
+    good = _split_good_lines(lines, on_bad)
     f = {n: field_of("_parts", "value", n) for n in ("ip", "client", "user", "date", "cmd", "request", "proto",
                                                       "status", "bytes", "referrer", "agent")}
     good = good.select(*[f[n].alias(n) for n in f])
