@@ -47,8 +47,10 @@ def test_shortest_distances_match_dijkstra(spark, odd_dir):
     assert got == best
 
 
-def test_pagerank_matches_power_iteration(spark, sf001):
-    f, nodes, e, _ = _graph(spark, sf001)
+@pytest.mark.parametrize("which", ["sf0001", "sf001"])
+def test_pagerank_matches_power_iteration(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    f, nodes, e, _ = _graph(spark, data_dir)
     idx = {n: i for i, n in enumerate(nodes)}
     edges = {(a, b) for a, b in zip(e.ORIGIN, e.DEST)}
     n = len(nodes)
@@ -64,7 +66,7 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         pr = new
         if done:
             break
-    got = {r.airport: r.pagerank for r in N.flight_airport_pagerank(spark, sf001).collect()}
+    got = {r.airport: r.pagerank for r in N.flight_airport_pagerank(spark, data_dir).collect()}
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for node in nodes:

@@ -1,8 +1,10 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Every algorithm is a loop of joins and aggregates; each round's result is
-checkpointed to the shared folder so the plan never grows with the number of
-rounds and a lost executor only costs the current round.  The driver sees one
+written as Parquet to a new folder under the shared folder and read back, so
+the next round starts from a plain scan: neither the lineage nor the logical
+plan grows with the number of rounds, and a lost executor only costs the
+current round.  The driver sees one
 small number per round (whether anything changed), never the graph.
 
 Edges are ``src, dst`` (plus ``length`` where weighted); nodes are ``node``.
@@ -13,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import fresh_folder
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize and cut lineage with a reliable checkpoint."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a table in the shared folder and continue from its scan."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "graph-round")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bfs_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
