@@ -15,7 +15,7 @@ from tidewater.llm.wordbytes import Words, mix64, word_slices
 from tidewater.operators.graph import connected_components
 
 COMMON = np.uint64(1 << 63)
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
 LEAST_COUNT = 4
 COMMON_SHARE = 2_500
 FILTER_WORDS = 1 << 17
@@ -113,17 +113,31 @@ def _wanted_sets(common: Broadcast, wanted: Broadcast, width: int):
     """Whole ordered sets of the documents whose id the filter lets through."""
     def wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, np.ndarray] = {}
             for _, words in word_slices(batch["_text"]):
+                found: dict[int, np.ndarray] = {}
                 for own in _sets(words, width):
                     key = _set_id(own)
                     if key not in found and wanted.value[(key >> 6) % FILTER_WORDS] >> np.uint64(key & 63) & np.uint64(1):
                         found[key] = _ordered(own, common.value).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["id", "grams"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["id", "grams"])
     return wanted_sets
 
 
+def whole_sets(texts: DataFrame, ids: DataFrame, common: Broadcast, width: int) -> DataFrame:
+    """The ordered sets behind ``ids``, made from the texts again rather than kept for all documents.
+
+    A bit filter of fixed size keeps most other sets from being sent; the join drops the rest.
+    """
+    bits = (ids.groupBy(F.pmod(F.shiftright("id", 6), F.lit(FILTER_WORDS)).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))")).alias("bits")).toPandas())
+    wanted = np.zeros(FILTER_WORDS, np.uint64)
+    wanted[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    return saved(texts.mapInArrow(_wanted_sets(common, shared, width), "id bigint, grams array<bigint>")
+                 .join(ids, "id", "left_semi").groupBy("id").agg(F.first("grams").alias("grams")), "similar-whole-sets")
+
+
 def _walk(percent: int):
     """Compare each group's sets with the group's head in trie order.
 
@@ -262,19 +276,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
                    .where("_first < _last").select("gram"), "similar-grams")
     entries = saved(entries.join(shared, "gram").distinct(), "similar-entries")
 
-    bits = (entries.select("id").distinct().groupBy(F.pmod(F.shiftright("id", 6), F.lit(FILTER_WORDS)).alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))")).alias("bits")).toPandas())
-    wanted = np.zeros(FILTER_WORDS, np.uint64)
-    wanted[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    sets = saved(texts.mapInArrow(_wanted_sets(common, context.broadcast(wanted), width), "id bigint, grams array<bigint>")
-                 .join(entries.select("id").distinct(), "id", "left_semi")
-                 .groupBy("id").agg(F.first("grams").alias("grams")), "similar-whole-sets")
-
     nodes = entries.select(F.col("id").alias("node")).distinct()
     links, placed = None, entries.withColumn("component", F.col("id"))
     groups = None
     for choose in (_with_least_id, _with_drawn_leads, _with_each_other):
-        found = saved(verified(saved(choose(placed, percent), "similar-pairs"), sets, percent), "similar-links")
+        pairs = saved(choose(placed, percent), "similar-candidates")
+        sets = whole_sets(texts, pairs.select("id").union(pairs.select("lead")).distinct(), common, width)
+        found = saved(verified(pairs, sets, percent), "similar-links")
         links = found if links is None else links.unionByName(found)
         if groups is None or not found.isEmpty():
             groups = saved(connected_components(nodes, links), "similar-components")
