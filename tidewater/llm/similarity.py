@@ -15,9 +15,9 @@ from tidewater.llm.wordbytes import Words, mix64, word_slices
 from tidewater.operators.graph import connected_components
 
 COMMON = np.uint64(1 << 63)
-COUNTED_AT_ONCE = 2_000_000
-LEAST_COUNT = 4
-COMMON_SHARE = 2_500
+COUNTED_AT_ONCE = 3_000_000
+LEAST_COUNT = 2
+COMMON_SHARE = 10_000
 FILTER_WORDS = 1 << 17
 
 
@@ -109,33 +109,37 @@ def _prefixes(common: Broadcast, width: int, percent: int):
     return prefixes
 
 
-def _wanted_sets(common: Broadcast, wanted: Broadcast, width: int):
-    """Whole ordered sets of the documents whose id the filter lets through."""
-    def wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, words in word_slices(batch["_text"]):
-                found: dict[int, np.ndarray] = {}
-                for own in _sets(words, width):
-                    key = _set_id(own)
-                    if key not in found and wanted.value[(key >> 6) % FILTER_WORDS] >> np.uint64(key & 63) & np.uint64(1):
-                        found[key] = _ordered(own, common.value).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["id", "grams"])
-    return wanted_sets
-
+def _place_bits(file: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a row stands in the bit filter: a word and a bit."""
+    mixed = mix64(file.astype(np.int64).view(np.uint64) + mix64(row.astype(np.int64).view(np.uint64)))
+    return (mixed >> np.uint64(6)) % np.uint64(FILTER_WORDS), mixed & np.uint64(63)
 
-def whole_sets(texts: DataFrame, ids: DataFrame, common: Broadcast, width: int) -> DataFrame:
-    """The ordered sets behind ``ids``, made from the texts again rather than kept for all documents.
 
-    A bit filter of fixed size keeps most other sets from being sent; the join drops the rest.
-    """
-    bits = (ids.groupBy(F.pmod(F.shiftright("id", 6), F.lit(FILTER_WORDS)).alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))")).alias("bits")).toPandas())
-    wanted = np.zeros(FILTER_WORDS, np.uint64)
-    wanted[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
-    return saved(texts.mapInArrow(_wanted_sets(common, shared, width), "id bigint, grams array<bigint>")
-                 .join(ids, "id", "left_semi").groupBy("id").agg(F.first("grams").alias("grams")), "similar-whole-sets")
+def _filter_of(rows: DataFrame) -> np.ndarray:
+    """A bit filter of fixed size that lets the given rows through, and few others while they are few."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, bit = _place_bits(batch["_f"].to_numpy(), batch["_r"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array((np.uint64(1) << bit).view(np.int64))],
+                                             ["word", "bit"])
+    found = rows.mapInArrow(bits, "word bigint, bit bigint").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    out = np.zeros(FILTER_WORDS, np.uint64)
+    out[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def _whole_sets(common: Broadcast, wanted: Broadcast, width: int):
+    """Whole ordered sets of the rows that the filter lets through."""
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, bit = _place_bits(batch[FILE_ID].to_numpy(), batch[ROW_ID].to_numpy())
+            asked = batch.filter(pa.array((wanted.value[word] >> bit & np.uint64(1)).astype(bool)))
+            for first, words in word_slices(asked["_text"]):
+                own = [_ordered(x, common.value).view(np.int64) for x in _sets(words, width)]
+                part = asked.slice(first, len(own))
+                yield pa.RecordBatch.from_arrays([part[FILE_ID], part[ROW_ID], pa.array(own, pa.list_(pa.int64()))],
+                                                 [FILE_ID, ROW_ID, "grams"])
+    return whole_sets
 
 
 def _walk(percent: int):
@@ -177,19 +181,25 @@ def _walk(percent: int):
     return walk
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, firsts: DataFrame, rows: DataFrame, common: Broadcast, width: int, percent: int) -> DataFrame:
     """Those of the ``(lead, id)`` pairs whose sets are similar enough, as ``src, dst``.
 
-    Every lead's candidates form a group; large groups are cut into parts that
-    each get the lead's set, and rows stream through, so no group is held in memory.
+    ``firsts`` names one document per set id.  Only these documents' sets are made
+    again, and each goes straight to the groups that need it.  Every lead's
+    candidates form a group; large groups are cut into parts that each get the
+    lead's set, and rows stream through, so no group is held in memory.
     """
     parts = pairs.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / 500).alias("_parts")).withColumnRenamed("lead", "_lead")
-    dealt = saved(pairs.join(parts, F.col("lead") == F.col("_lead"))
-                  .select("lead", F.pmod(F.xxhash64("id"), "_parts").cast("int").alias("salt"), "id"), "similar-pairs")
-    members = dealt.join(sets, "id").select("lead", "salt", F.lit(1).alias("member"), "id", "grams")
-    heads = (dealt.select("lead", "salt").distinct().join(sets.withColumnRenamed("id", "lead"), "lead")
-             .select("lead", "salt", F.lit(0).alias("member"), F.col("lead").alias("id"), "grams"))
-    return (heads.unionByName(members).repartition("lead", "salt")
+    dealt = (pairs.join(parts, F.col("lead") == F.col("_lead"))
+             .select("lead", F.pmod(F.xxhash64("id"), "_parts").cast("int").alias("salt"), "id"))
+    roles = dealt.withColumn("member", F.lit(1)).unionByName(
+        dealt.select("lead", "salt", F.col("lead").alias("id"), F.lit(0).alias("member")).distinct())
+    roles = saved(roles.join(firsts, "id"), "similar-roles")
+    wanted = rows.sparkSession.sparkContext.broadcast(_filter_of(roles.select("_f", "_r").distinct()))
+    sets = rows.select(FILE_ID, ROW_ID, "_text").mapInArrow(
+        _whole_sets(common, wanted, width), f"{FILE_ID} bigint, {ROW_ID} bigint, grams array<bigint>")
+    return (roles.join(sets, (F.col("_f") == F.col(FILE_ID)) & (F.col("_r") == F.col(ROW_ID)))
+            .select("lead", "salt", "member", "id", "grams").repartition("lead", "salt")
             .sortWithinPartitions("lead", "salt", "member", "grams")
             .mapInArrow(_walk(percent), "src bigint, dst bigint"))
 
@@ -208,25 +218,31 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
     return entries.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "at", "component")])
 
 
-def _with_leads(entries: DataFrame, percent: int, leads: int) -> DataFrame:
-    """Pairs of up to ``leads`` sets per n-gram with all others of its n-gram in other groups."""
-    draw = F.xxhash64("id", "gram") if leads > 1 else F.col("id")
-    one = F.min_by(F.struct("id", "n", "at", "component"), draw).alias("_lead")
-    leads = entries.groupBy("gram", F.pmod(draw, F.lit(leads))).agg(one).select("gram", *[
-        F.col(f"_lead.{c}").alias(f"{c}_a") for c in ("id", "n", "at", "component")])
-    return (_side(entries, "b").join(leads, "gram").where("component_a <> component_b")
-            .where(_may_link("a", "b", percent))
-            .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")).distinct())
+def _with_first_lead(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of the least set of each n-gram with the n-gram's other sets.
 
-
-def _with_least_id(entries: DataFrame, percent: int) -> DataFrame:
-    """Near copies share most n-grams, so they mostly meet the same lead: few pairs."""
-    return _with_leads(entries, percent, 1)
+    Near copies meet the same lead at most of their n-grams.  Sets that only share
+    a passage meet it at a few; they are left to the last comparison.
+    """
+    leads = entries.groupBy("gram").agg(F.min_by(F.struct("id", "n"), "id").alias("_lead"))
+    return (entries.join(leads, "gram").where("id <> _lead.id")
+            .where(percent * F.greatest("n", "_lead.n") <= 100 * F.least("n", "_lead.n"))
+            .groupBy(F.col("_lead.id").alias("lead"), "id", "n").agg(F.count(F.lit(1)).alias("_met"))
+            .where(400 * F.col("_met") >= (100 - percent) * F.col("n")).select("lead", "id"))
 
 
 def _with_drawn_leads(entries: DataFrame, percent: int) -> DataFrame:
-    """Each n-gram draws its own leads, so what is left of a large group meets many of its members."""
-    return _with_leads(entries, percent, 16)
+    """Pairs of up to 16 drawn sets of each common n-gram with its sets in other groups.
+
+    Those are the n-grams of large groups of near copies.  Whoever is not similar
+    enough to the first lead meets many other members here.
+    """
+    some = entries.where("gram < 0")
+    draw = F.xxhash64("id", "gram")
+    leads = (some.groupBy("gram", F.pmod(draw, F.lit(16))).agg(F.min_by(F.struct("id", "n", "at", "component"), draw).alias("_lead"))
+             .select("gram", *[F.col(f"_lead.{c}").alias(f"{c}_a") for c in ("id", "n", "at", "component")]))
+    return (_side(some, "b").join(leads, "gram").where("component_a <> component_b").where(_may_link("a", "b", percent))
+            .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")).distinct())
 
 
 def _with_each_other(entries: DataFrame, percent: int) -> DataFrame:
@@ -268,21 +284,21 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
         "grams array<bigint>, counts array<bigint>")), "similar-sets")
     context = docs.sparkSession.sparkContext
     common = context.broadcast(common_grams(described, described.count()))
-    texts = rows.select("_text")
-    prefixes = saved(texts.mapInArrow(_prefixes(common, width, percent), "id bigint, n bigint, grams array<bigint>"),
+    prefixes = saved(rows.select("_text").mapInArrow(_prefixes(common, width, percent), "id bigint, n bigint, grams array<bigint>"),
                      "similar-prefixes")
     entries = prefixes.select("id", "n", F.posexplode("grams").alias("at", "gram"))
     shared = saved(entries.groupBy("gram").agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
                    .where("_first < _last").select("gram"), "similar-grams")
     entries = saved(entries.join(shared, "gram").distinct(), "similar-entries")
 
+    firsts = (described.groupBy("id").agg(F.min(F.struct(FILE_ID, ROW_ID)).alias("_first"))
+              .select("id", F.col(f"_first.{FILE_ID}").alias("_f"), F.col(f"_first.{ROW_ID}").alias("_r")))
     nodes = entries.select(F.col("id").alias("node")).distinct()
     links, placed = None, entries.withColumn("component", F.col("id"))
     groups = None
-    for choose in (_with_least_id, _with_drawn_leads, _with_each_other):
-        pairs = saved(choose(placed, percent), "similar-candidates")
-        sets = whole_sets(texts, pairs.select("id").union(pairs.select("lead")).distinct(), common, width)
-        found = saved(verified(pairs, sets, percent), "similar-links")
+    for choose in (_with_first_lead, _with_drawn_leads, _with_each_other):
+        pairs = saved(choose(placed, percent), "similar-pairs")
+        found = saved(verified(pairs, firsts, rows, common, width, percent), "similar-links")
         links = found if links is None else links.unionByName(found)
         if groups is None or not found.isEmpty():
             groups = saved(connected_components(nodes, links), "similar-components")
