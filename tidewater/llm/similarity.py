@@ -252,6 +252,19 @@ def _with_each_other(entries: DataFrame, percent: int) -> DataFrame:
             .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")).distinct())
 
 
+def _plausible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose prefixes have so much in common that the rest can make up what is missing.
+
+    What two sets share lies in both prefixes, or behind the one that ends first.
+    Prefixes are short, so this spares most pairs the sending of whole sets.
+    """
+    one = prefixes.groupBy("id").agg(F.first(F.struct("n", "grams")).alias("_own"))
+    a, b = F.col("_lead"), F.col("_own")
+    both = F.size(F.array_intersect(a["grams"], b["grams"])) + F.greatest(a["n"] - F.size(a["grams"]), b["n"] - F.size(b["grams"]))
+    return (pairs.join(one, "id").join(one.select(F.col("id").alias("lead"), F.col("_own").alias("_lead")), "lead")
+            .where((100 + percent) * both >= percent * (a["n"] + b["n"])).select("lead", "id"))
+
+
 def _open_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries with their groups, without n-grams that occur in one group only."""
     placed = saved(entries.join(groups, entries["id"] == groups["node"]).drop("node"), "similar-placed")
@@ -297,7 +310,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     links, placed = None, entries.withColumn("component", F.col("id"))
     groups = None
     for choose in (_with_first_lead, _with_drawn_leads, _with_each_other):
-        pairs = saved(choose(placed, percent), "similar-pairs")
+        pairs = saved(_plausible(saved(choose(placed, percent), "similar-pairs"), prefixes, percent), "similar-pairs")
         found = saved(verified(pairs, firsts, rows, common, width, percent), "similar-links")
         links = found if links is None else links.unionByName(found)
         if groups is None or not found.isEmpty():
