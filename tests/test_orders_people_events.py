@@ -42,25 +42,25 @@ def test_birthdays(spark, request, which):
 
 
 def test_birthday_rules(spark):
-    rows = [("Arya", "15", "8", "91"), ("Carl", "10", "6", "20"), ("Arya", "15", "8", "91"),
-            ("Paul", "4", "12", "6"), ("John", "7", "5", "2002"), ("Zed", "1", "1", "0"),
+    rows = [("Noor", "23", "9", "84"), ("Ilse", "11", "3", "20"), ("Noor", "23", "9", "84"),
+            ("Tomo", "2", "10", "7"), ("Wren", "28", "2", "2011"), ("Zed", "1", "1", "0"),
             ("Zed", "1", "1", "21"), ("Zed", "1", "1", "99"), ("Zed", "1", "1", "100"),
             ("Bad", "31", "2", "2001"), ("Bad", "x", "2", "2001"), ("Pad", " 05", "03", " 1999"),
-            ("Bad", "1", "Feb", "19O5"), ("Bad", None, "1", "2000")]
+            ("Bad", "1", "Feb", "19O5"), ("Bad", None, "1", "2000"), ("Bad", "5\n", "1", "2000")]
     df = spark.createDataFrame(rows, "name string, day string, month string, year string")
     got = [(r.name, str(r.birthday) if r.birthday else None) for r in P.with_birthday(df).collect()]
-    assert [b for _, b in got] == ["1991-08-15", "2020-06-10", "1991-08-15", "2006-12-04", "2002-05-07",
+    assert [b for _, b in got] == ["1984-09-23", "2020-03-11", "1984-09-23", "2007-10-02", "2011-02-28",
                                    "2000-01-01", "1921-01-01", "1999-01-01", "0100-01-01", None, None,
-                                   "1999-03-05", None, None]
+                                   "1999-03-05", None, None, None]
     assert P.birthdays(df).count() == 10
 
 
 def test_event_date_rules(spark):
     rows = [("1/5/2020",), ("01/5/2020",), ("1/05/2020",), ("01/05/2020",), ("3/4/21",), (" 1/5/2020",),
-            ("2020-01-05",), ("13/45/2020",), ("2/30/2020",), ("",), (None,)]
+            ("2020-01-05",), ("13/45/2020",), ("2/30/2020",), ("1/5/2020\n",), ("",), (None,)]
     df = spark.createDataFrame([("i", r[0]) for r in rows], "ID string, EventDate string")
     got = [str(r.EventDate) if r.EventDate else None for r in E.parse_event_dates(df).collect()]
-    assert got == ["2020-01-05"] * 4 + ["0021-03-04"] + [None] * 6
+    assert got == ["2020-01-05"] * 4 + ["0021-03-04"] + [None] * 7
 
 
 def test_lookup_keeps_every_line(spark, odd_dir):

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year with 1-2 digit month and day and a year of digits, taken literally
-MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d+)$"
+MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d+)\z"
 # invoice time stamps: dd-MM-yyyy H.mm
-INVOICE_DATE_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{1,2})\.(\d{2})$"
+INVOICE_DATE_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{1,2})\.(\d{2})\z"
 # whole non-negative integers after trimming outer spaces
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -19,7 +19,9 @@ def _c(col: Column | str) -> Column:
 
 def try_make_date(year: Column, month: Column, day: Column) -> Column:
     """DATE from parts, NULL when a part is NULL or the parts name no real day."""
-    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    digits = year.cast("string")
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(4)), F.lit("0"))
+    return F.concat(padded, F.lit("-"), month.cast("string"), F.lit("-"), day.cast("string")).try_cast("date")
 
 
 def parse_month_day_year(col: Column | str) -> Column:

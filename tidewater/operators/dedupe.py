@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key.
-
-    Meant for feeds where rows sharing a key are copies, so the kept row is
-    the same whichever copy survives.  Spark plans this as a partial
-    aggregation before the shuffle, so each key's copies are merged map-side.
-    """
-    return df.dropDuplicates(list(keys))
-
-
 def duplicates_with_copies(df: DataFrame, columns: Sequence[str] | None = None,
                            copies: str = "copies") -> DataFrame:
     """One row per distinct row occurring at least twice, with its count.

@@ -12,6 +12,8 @@ Edges are ``src, dst`` (plus ``length`` where weighted); nodes are ``node``.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def bfs_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Least number of edges from any source to every reachable node.
 
     ``sources`` has a ``node`` column; they get 0 hops.  Each round expands
@@ -35,7 +37,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) ->
     reached = [_cut(sources.select("node").distinct().withColumn("hops", F.lit(0)))]
     frontier = reached[0]
     e = edges.select("src", "dst").distinct()
-    for level in range(1, max_rounds + 1):
+    for level in itertools.count(1):
         seen = reached[0]
         for part in reached[1:]:
             seen = seen.unionByName(part)
@@ -54,7 +56,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) ->
     return out
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components labelled by their least node in binary order.
 
     Label propagation: each round every node takes the least label among
@@ -65,7 +67,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .where(F.col("src") != F.col("dst")).distinct())
     both = _cut(both)
     labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels, both["src"] == labels["node"])
                    .select(both["dst"].alias("node"), labels["component"]))
         new = (labels.unionByName(offered).groupBy("node")
@@ -80,7 +82,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+             tol: float = 1e-10) -> DataFrame:
     """PageRank with dangling-node mass spread evenly; ranks sum to 1.
 
     ``PR(v) = (1-d)/N + d * (sum over u->v of PR(u)/out(u) + dangling/N)``,
@@ -95,7 +97,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     weighted = _cut(e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w")))
     sinks = _cut(nodes.join(outdeg, nodes["node"] == outdeg["src"], "left_anti"))
     ranks = _cut(nodes.withColumn("pagerank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
+    while True:
         contrib = (weighted.join(ranks, weighted["src"] == ranks["node"])
                    .groupBy(weighted["dst"].alias("node"))
                    .agg(F.sum(F.col("pagerank") * F.col("_w")).alias("_in")))
@@ -113,7 +115,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return ranks
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Least total ``length`` from any source to every reachable node.
 
     Bellman-Ford restricted to the nodes improved in the previous round;
@@ -122,7 +124,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_00
     e = _cut(edges.select("src", "dst", F.col("length").cast("bigint").alias("length")))
     dist = _cut(sources.select("node").distinct().withColumn("distance", F.lit(0).cast("bigint")))
     frontier = dist
-    for _ in range(max_rounds):
+    while True:
         offered = (frontier.join(e, frontier["node"] == e["src"])
                    .groupBy(e["dst"].alias("node"))
                    .agg(F.min(F.col("distance") + F.col("length")).alias("_cand")))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import clock_hour, wrapped_delay
 from tidewater.functions.text import route_label
-from tidewater.operators.dedupe import one_row_per_key
 from tidewater.operators.layout import partition_profile, spread_round_robin
 from tidewater.operators.learning import cross_fitted_scores
 from tidewater.operators.ranking import rank_within, top_k
@@ -38,7 +37,7 @@ def flights_once(flights: DataFrame, *columns: str) -> DataFrame:
     projecting first means only the needed columns are shuffled.
     """
     cols = ["id", *[c for c in columns if c != "id"]] if columns else list(flights.columns)
-    return one_row_per_key(flights.select(*cols), ["id"])
+    return flights.select(*cols).distinct()
 
 
 def is_cancelled() -> F.Column:
@@ -63,10 +62,9 @@ def flight_cancellations(spark: SparkSession, data_dir: str, partitions: int = 2
     spread over ``partitions`` partitions.
     """
     flights = table(spark, data_dir, FLIGHTS)
-    if log.isEnabledFor(logging.INFO):
-        for label, df in (("before", flights), ("after", spread_round_robin(flights, partitions))):
-            profile = sorted(tuple(r) for r in partition_profile(df).collect())
-            log.info("rows per partition %s spreading: %s", label, profile)
+    for label, df in (("before", flights), ("after", spread_round_robin(flights, partitions))):
+        profile = sorted(tuple(r) for r in partition_profile(df).collect())
+        log.info("rows per partition %s spreading: %s", label, profile)
     result = cancellations_by_city(flights)
     path = output or fresh_folder(spark, "flight_cancellations_avro")
     write_avro(result, path)
@@ -308,14 +306,14 @@ def flight_status_merge(spark: SparkSession, data_dir: str, database: str = "fli
     flights = table(spark, data_dir, FLIGHTS)
     actuals = table(spark, data_dir, ACTUALS)
     orphans = actuals.select("id").join(flights.select("id"), "id", "left_anti")
-    if log.isEnabledFor(logging.INFO):
-        log.info("reports for unknown flights left out: %d", orphans.count())
+    log.info("reports for unknown flights left out: %d", orphans.count())
     create_database(spark, database)
     name = f"`{database}`.`{table_name}`"
     merged = merge_status(flights, actuals)
+    path = location or fresh_folder(spark, f"{database}.{table_name}")
+    merged.write.mode("errorifexists").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (merged.write.mode("errorifexists").format("parquet")
-     .option("path", location or fresh_folder(spark, f"{database}.{table_name}")).saveAsTable(name))
+    spark.catalog.createTable(f"{database}.{table_name}", path=path, source="parquet")
     return spark.table(name)
 
 

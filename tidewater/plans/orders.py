@@ -39,7 +39,7 @@ def order_lines_unknown_products(spark: SparkSession, data_dir: str) -> DataFram
 
 def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows that no order line refers to."""
-    ordered = table(spark, data_dir, ORDER_LINES).where(F.col("prod_id").isNotNull()).select("prod_id")
+    ordered = table(spark, data_dir, ORDER_LINES).where(F.col("prod_id").isNotNull()).select("prod_id").distinct()
     return table(spark, data_dir, PRODUCTS).join(ordered, "prod_id", "left_anti")
 
 
