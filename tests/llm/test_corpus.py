@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -112,6 +113,27 @@ def test_similar_groups_match_all_pairs(docs, empty, width, percent):
     assert similarity.document_groups(empty).count() == 0
 
 
+def test_similar_groups_near_the_threshold(spark):
+    """Many texts that share passages, with overlaps on both sides of the threshold."""
+    draw = random.Random(5)
+    passages = [[f"p{k}x{i}" for i in range(60)] for k in range(4)]
+    rows = []
+    for i in range(160):
+        words = [*passages[i % 4], *[f"g{i % 20}y{j}" for j in range(draw.randint(40, 60))]]
+        for _ in range(draw.randint(0, 5)):
+            words[draw.randrange(len(words))] = f"own{draw.random()}"
+        rows.append((i, " ".join(words)))
+    sets, group = {i: shingles(t, 4) for i, t in rows}, {i: i for i, _ in rows}
+    for a in range(160):
+        for b in range(a + 1, 160):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if v == high else v for k, v in group.items()}
+    assert 20 < len(set(group.values())) < 160
+    found = similarity.document_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
 def test_benchmark_windows_and_removal(spark, docs, empty):
     items = spark.createDataFrame([(7, " ".join(WORDS[10:30])), (8, "one, TWO"), (9, None), (None, "w350")], "item_id bigint, text string")
     for chars in (1, 1 << 20):

@@ -237,37 +237,35 @@ def _with_drawn_leads(entries: DataFrame, percent: int) -> DataFrame:
     Those are the n-grams of large groups of near copies.  Whoever is not similar
     enough to the first lead meets many other members here.
     """
-    some = entries.where("gram < 0")
     draw = F.xxhash64("id", "gram")
-    leads = (some.groupBy("gram", F.pmod(draw, F.lit(16))).agg(F.min_by(F.struct("id", "n", "at", "component"), draw).alias("_lead"))
+    leads = (entries.groupBy("gram", F.pmod(draw, F.lit(16))).agg(F.min_by(F.struct("id", "n", "at", "component"), draw).alias("_lead"))
              .select("gram", *[F.col(f"_lead.{c}").alias(f"{c}_a") for c in ("id", "n", "at", "component")]))
-    return (_side(some, "b").join(leads, "gram").where("component_a <> component_b").where(_may_link("a", "b", percent))
+    return (_side(entries, "b").join(leads, "gram").where("component_a <> component_b").where(_may_link("a", "b", percent))
             .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")).distinct())
 
 
 def _with_each_other(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share an n-gram and are still in different groups."""
+    """Pairs in different groups whose prefixes have so much in common that the rest can make up what is missing.
+
+    Every n-gram that two prefixes share is one row of the join, so counting rows
+    gives their overlap.  After the last one, the sets can share no more than the
+    shorter rest holds, nor more than lies behind the prefix that ends first.
+    """
+    rest = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    behind = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
     return (_side(entries, "a").join(_side(entries, "b"), "gram").where("component_a < component_b")
-            .where(_may_link("a", "b", percent))
-            .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")).distinct())
+            .where((100 + percent) * (F.least("at_a", "at_b") + rest) >= percent * (F.col("n_a") + F.col("n_b")))
+            .groupBy("id_a", "n_a", "id_b", "n_b").agg(F.count(F.lit(1)).alias("_both"), F.min(rest).alias("_rest"))
+            .where((100 + percent) * (F.col("_both") + F.least(F.col("_rest") - 1, behind)) >= percent * (F.col("n_a") + F.col("n_b")))
+            .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")))
 
 
-def _plausible(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose prefixes have so much in common that the rest can make up what is missing.
+def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    return saved(entries.join(groups, entries["id"] == groups["node"]).drop("node"), "similar-placed")
 
-    What two sets share lies in both prefixes, or behind the one that ends first.
-    Prefixes are short, so this spares most pairs the sending of whole sets.
-    """
-    one = prefixes.groupBy("id").agg(F.first(F.struct("n", "grams")).alias("_own"))
-    a, b = F.col("_lead"), F.col("_own")
-    both = F.size(F.array_intersect(a["grams"], b["grams"])) + F.greatest(a["n"] - F.size(a["grams"]), b["n"] - F.size(b["grams"]))
-    return (pairs.join(one, "id").join(one.select(F.col("id").alias("lead"), F.col("_own").alias("_lead")), "lead")
-            .where((100 + percent) * both >= percent * (a["n"] + b["n"])).select("lead", "id"))
 
-
-def _open_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries with their groups, without n-grams that occur in one group only."""
-    placed = saved(entries.join(groups, entries["id"] == groups["node"]).drop("node"), "similar-placed")
+def _between_groups(placed: DataFrame) -> DataFrame:
+    """Entries without n-grams that occur in one group only."""
     between = (placed.groupBy("gram").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
                .where("_a < _b").select("gram"))
     return saved(placed.join(between, "gram"), "similar-open")
@@ -307,16 +305,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     firsts = (described.groupBy("id").agg(F.min(F.struct(FILE_ID, ROW_ID)).alias("_first"))
               .select("id", F.col(f"_first.{FILE_ID}").alias("_f"), F.col(f"_first.{ROW_ID}").alias("_r")))
     nodes = entries.select(F.col("id").alias("node")).distinct()
-    links, placed = None, entries.withColumn("component", F.col("id"))
-    groups = None
-    for choose in (_with_first_lead, _with_drawn_leads, _with_each_other):
-        pairs = saved(_plausible(saved(choose(placed, percent), "similar-pairs"), prefixes, percent), "similar-pairs")
-        found = saved(verified(pairs, firsts, rows, common, width, percent), "similar-links")
-        links = found if links is None else links.unionByName(found)
-        if groups is None or not found.isEmpty():
-            groups = saved(connected_components(nodes, links), "similar-components")
-        if choose is not _with_each_other:
-            placed = _open_entries(entries, groups)
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return saved(verified(saved(pairs, "similar-pairs"), firsts, rows, common, width, percent), "similar-links")
+
+    links = links_among(_with_first_lead(entries, percent))
+    groups = saved(connected_components(nodes, links), "similar-components")
+    links = links.unionByName(links_among(_with_drawn_leads(_placed(entries.where("gram < 0"), groups), percent)))
+    groups = saved(connected_components(nodes, links), "similar-components")
+    links = links.unionByName(links_among(_with_each_other(_between_groups(_placed(entries, groups)), percent)))
+    groups = saved(connected_components(nodes, links), "similar-components")
     return (described.join(groups, described["id"] == groups["node"], "left")
             .select(FILE_ID, ROW_ID, "doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.coalesce("component", "id")).alias("component")))
