@@ -221,14 +221,15 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
 def _with_first_lead(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of the least set of each n-gram with the n-gram's other sets.
 
-    Near copies meet the same lead at most of their n-grams.  Sets that only share
-    a passage meet it at a few; they are left to the last comparison.
+    Near copies meet the same lead at most of their n-grams.  Sets that meet it at
+    less than half of their prefix are left to the last comparison, which knows
+    all that two prefixes share.
     """
     leads = entries.groupBy("gram").agg(F.min_by(F.struct("id", "n"), "id").alias("_lead"))
     return (entries.join(leads, "gram").where("id <> _lead.id")
             .where(percent * F.greatest("n", "_lead.n") <= 100 * F.least("n", "_lead.n"))
             .groupBy(F.col("_lead.id").alias("lead"), "id", "n").agg(F.count(F.lit(1)).alias("_met"))
-            .where(400 * F.col("_met") >= (100 - percent) * F.col("n")).select("lead", "id"))
+            .where(200 * F.col("_met") >= (100 - percent) * F.col("n")).select("lead", "id"))
 
 
 def _with_drawn_leads(entries: DataFrame, percent: int) -> DataFrame:
