@@ -25,6 +25,11 @@ def recode_in_python(text):
     return "Unknown"
 
 
+def test_udf_gets_integers_beside_nulls(spark):
+    rows = spark.createDataFrame([(5,), (None,)], "n int")
+    assert [r.n for r in apply_udf(rows, "n", repr).collect()] == ["5", "None"]
+
+
 def test_udf_agrees_with_builtin(spark, odd_dir):
     survey = table(spark, odd_dir, S.SURVEY)
     builtin = S.recode_gender(survey).select("Gender").collect()

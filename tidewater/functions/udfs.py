@@ -2,8 +2,8 @@
 
 Built-in expressions (everything else in this package) stay in the JVM and
 in generated code; these helpers are for logic a caller supplies and Spark
-cannot express.  They move rows to Python in Arrow batches, never one row at
-a time.
+cannot express.  Rows travel to Python in Arrow batches; a per-value function is
+still called once per value, so prefer ``map_records`` for heavy work.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from pyspark.sql.types import StructType
 
 
 def vectorized(fn: Callable, return_type: str) -> Callable:
-    """Wrap a per-value Python function as an Arrow-batched pandas UDF (NULL passes as None)."""
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: fn(None if v is None or (isinstance(v, float) and pd.isna(v)) else v))
-    return F.pandas_udf(apply, return_type)
+    """Make a per-value Python function a UDF whose values travel in Arrow batches; NULL passes as None, integers stay integers."""
+    return F.udf(fn, return_type, useArrow=True)
 
 
 def apply_udf(df: DataFrame, column: str, fn: Callable, return_type: str = "string",
