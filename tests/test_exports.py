@@ -66,12 +66,12 @@ def test_sorted_bucket_table(spark, odd_dir):
 
 
 def test_bucketed_merge_without_shuffle(spark, odd_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     joined = X.flight_bucketed_merge(spark, odd_dir)
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert_same_rows(joined, odd_dir, X.FLIGHT_BUCKETED_MERGE_SQL)
-    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == spark.conf.get(
-        "spark.sql.autoBroadcastJoinThreshold")
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
 
 
 def test_avro_round_trip(spark, odd_dir):

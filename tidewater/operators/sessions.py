@@ -2,7 +2,8 @@
 
 Sessions per key are maximal runs of events whose consecutive gap is at most
 ``gap_seconds``.  A plain window partitioned by the key would send every event
-of a busy key to one task.  Here events are first split by (key, time chunk):
+of a busy key to one task.  Here events of one key at one time are first
+counted, which happens before the shuffle, and then split by (key, time chunk):
 sessions are found inside each chunk, in parallel, and reduced to one row per
 local session.  A second, much smaller window per key joins local sessions
 whose gap across a chunk border is within the limit.  Inside a chunk, local
@@ -28,12 +29,12 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     busiest key fits comfortably in a task.
     """
     ev = events.select(F.col(key).alias("_k"), F.col(ts).alias("_t")).where(F.col("_t").isNotNull())
-    ev = ev.withColumn("_chunk", F.date_trunc(chunk, F.col("_t")))
+    ev = ev.groupBy("_k", "_t").agg(F.count(F.lit(1)).alias("_n")).withColumn("_chunk", F.date_trunc(chunk, F.col("_t")))
     w1 = Window.partitionBy("_k", "_chunk").orderBy("_t")
     local = (ev.withColumn("_new", _gap_exceeded(F.lag("_t").over(w1), F.col("_t"), gap_seconds).cast("int"))
                .withColumn("_sid", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
                .groupBy("_k", "_chunk", "_sid")
-               .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_hits")))
+               .agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.sum("_n").alias("_hits")))
     return stitch_sessions(local.select(F.col("_k").alias(key), F.col("_start").alias("session_start"),
                                        F.col("_end").alias("session_end"), F.col("_hits").alias("hits")),
                            key, gap_seconds)

@@ -20,10 +20,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide working folder, taken from ``spark.checkpoint.dir``.
 
