@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.llm.rows import FILE_ID, ROW_ID, identified, saved
 from tidewater.llm.wordbytes import Words, mix64, word_slices
@@ -19,6 +20,8 @@ COUNTED_AT_ONCE = 3_000_000
 LEAST_COUNT = 2
 COMMON_SHARE = 10_000
 FILTER_WORDS = 1 << 17
+#: Bytes kept of each hash when whole sets are compared; two sets of 10,000 falsely share one in 0.02% of cases.
+PACKED_BYTES = 5
 
 
 def _sets(words: Words, width: int) -> Iterator[np.ndarray]:
@@ -46,6 +49,17 @@ def _ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     return grams
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """The first bytes of each hash; packed sets sort like the sets themselves."""
+    return grams.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :PACKED_BYTES].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // PACKED_BYTES, 8), np.uint8)
+    wide[:, :PACKED_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, PACKED_BYTES)
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
 def _describe(width: int):
     """Set id and size of every document, and n-grams counted often in this part of the corpus."""
     def frequent(pending: list[np.ndarray]) -> tuple[list, list]:
@@ -93,14 +107,18 @@ def common_grams(described: DataFrame, rows: int) -> np.ndarray:
 
 
 def _prefixes(common: Broadcast, width: int, percent: int):
-    """First n-grams of each ordered set: sets that are similar enough share at least one."""
+    """First n-grams of each ordered set: sets that are similar enough share at least one.
+
+    Of equal sets in one Arrow batch, the first stands for all.
+    """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, heads = [], [], []
+            ids, sizes, heads, seen = [], [], [], set()
             for _, words in word_slices(batch["_text"]):
                 for own in _sets(words, width):
-                    if n := len(own):
-                        ids.append(_set_id(own))
+                    if (n := len(own)) and (name := _set_id(own)) not in seen:
+                        seen.add(name)
+                        ids.append(name)
                         sizes.append(n)
                         heads.append(_ordered(own, common.value)[:n + (-percent * n // 100) + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -135,9 +153,9 @@ def _whole_sets(common: Broadcast, wanted: Broadcast, width: int):
             word, bit = _place_bits(batch[FILE_ID].to_numpy(), batch[ROW_ID].to_numpy())
             asked = batch.filter(pa.array((wanted.value[word] >> bit & np.uint64(1)).astype(bool)))
             for first, words in word_slices(asked["_text"]):
-                own = [_ordered(x, common.value).view(np.int64) for x in _sets(words, width)]
+                own = [_packed(_ordered(x, common.value)) for x in _sets(words, width)]
                 part = asked.slice(first, len(own))
-                yield pa.RecordBatch.from_arrays([part[FILE_ID], part[ROW_ID], pa.array(own, pa.list_(pa.int64()))],
+                yield pa.RecordBatch.from_arrays([part[FILE_ID], part[ROW_ID], pa.array(own, pa.binary())],
                                                  [FILE_ID, ROW_ID, "grams"])
     return whole_sets
 
@@ -151,14 +169,13 @@ def _walk(percent: int):
     linked set can have is left out with everything below it.
     """
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, group, last, overlap, dead = np.empty(0, np.int64), None, np.empty(0, np.int64), np.zeros(1, np.int64), 0
+        head, group, last, overlap, dead = np.empty(0, np.uint64), None, np.empty(0, np.uint64), np.zeros(1, np.int64), 0
         for batch in batches:
             heads, ids = [], []
-            flat, ends = batch["grams"].values.to_numpy(), batch["grams"].offsets.to_numpy()
-            for i, (lead, salt, member, own) in enumerate(zip(*[batch[c].to_pylist() for c in ("lead", "salt", "member", "id")])):
-                grams = flat[ends[i]:ends[i + 1]]
+            for lead, salt, member, own, packed in zip(*[batch[c].to_pylist() for c in ("lead", "salt", "member", "id")], batch["grams"]):
+                grams = _unpacked(packed.as_py())
                 if not member:
-                    head, group, last, overlap, dead = np.sort(grams), (lead, salt), grams[:0], np.zeros(1, np.int64), 0
+                    head, group, last, overlap, dead = grams, (lead, salt), grams[:0], np.zeros(1, np.int64), 0
                     foreign = len(head) * (100 - percent) // percent
                     continue
                 assert group == (lead, salt), "a group starts with its head"
@@ -170,7 +187,7 @@ def _walk(percent: int):
                 tail = grams[shared:]
                 hit = head[np.minimum(np.searchsorted(head, tail), len(head) - 1)] == tail
                 overlap = np.r_[overlap[:shared + 1], overlap[shared] + np.cumsum(hit)]
-                last = grams.copy()
+                last = grams
                 missed = np.arange(len(overlap)) - overlap > foreign
                 dead = int(np.argmax(missed)) if missed[-1] else 0
                 both = int(overlap[-1])
@@ -197,7 +214,7 @@ def verified(pairs: DataFrame, firsts: DataFrame, rows: DataFrame, common: Broad
     roles = saved(roles.join(firsts, "id"), "similar-roles")
     wanted = rows.sparkSession.sparkContext.broadcast(_filter_of(roles.select("_f", "_r").distinct()))
     sets = rows.select(FILE_ID, ROW_ID, "_text").mapInArrow(
-        _whole_sets(common, wanted, width), f"{FILE_ID} bigint, {ROW_ID} bigint, grams array<bigint>")
+        _whole_sets(common, wanted, width), f"{FILE_ID} bigint, {ROW_ID} bigint, grams binary")
     return (roles.join(sets, (F.col("_f") == F.col(FILE_ID)) & (F.col("_r") == F.col(ROW_ID)))
             .select("lead", "salt", "member", "id", "grams").repartition("lead", "salt")
             .sortWithinPartitions("lead", "salt", "member", "grams")
@@ -218,6 +235,24 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
     return entries.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "at", "component")])
 
 
+def _spread(entries: DataFrame, column: str) -> DataFrame:
+    """Entries whose n-gram has several values of ``column``; ``lead, lead_n`` is the set with the least.
+
+    Only common n-grams have many entries.  Theirs are aggregated before the
+    shuffle and joined, so none needs a task of its own; all others take one
+    shuffle in all.
+    """
+    least, last = F.min(F.struct(F.col(column).alias("value"), "id", "n")), F.max(column)
+    common, rare = entries.where("gram < 0"), entries.where("gram >= 0")
+    own = Window.partitionBy("gram")
+    parts = [common.join(common.groupBy("gram").agg(least.alias("_least"), last.alias("_last")), "gram"),
+             rare.select("*", least.over(own).alias("_least"), last.over(own).alias("_last"))]
+    several = [part.where("_least.value < _last")
+               .select(*entries.columns, F.col("_least.id").alias("lead"), F.col("_least.n").alias("lead_n")).distinct()
+               for part in parts]
+    return several[0].unionByName(several[1])
+
+
 def _with_first_lead(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of the least set of each n-gram with the n-gram's other sets.
 
@@ -225,10 +260,8 @@ def _with_first_lead(entries: DataFrame, percent: int) -> DataFrame:
     less than half of their prefix are left to the last comparison, which knows
     all that two prefixes share.
     """
-    leads = entries.groupBy("gram").agg(F.min_by(F.struct("id", "n"), "id").alias("_lead"))
-    return (entries.join(leads, "gram").where("id <> _lead.id")
-            .where(percent * F.greatest("n", "_lead.n") <= 100 * F.least("n", "_lead.n"))
-            .groupBy(F.col("_lead.id").alias("lead"), "id", "n").agg(F.count(F.lit(1)).alias("_met"))
+    return (entries.where("id <> lead").where(percent * F.greatest("n", "lead_n") <= 100 * F.least("n", "lead_n"))
+            .groupBy("lead", "id", "n").agg(F.count(F.lit(1)).alias("_met"))
             .where(200 * F.col("_met") >= (100 - percent) * F.col("n")).select("lead", "id"))
 
 
@@ -262,14 +295,7 @@ def _with_each_other(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    return saved(entries.join(groups, entries["id"] == groups["node"]).drop("node"), "similar-placed")
-
-
-def _between_groups(placed: DataFrame) -> DataFrame:
-    """Entries without n-grams that occur in one group only."""
-    between = (placed.groupBy("gram").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
-               .where("_a < _b").select("gram"))
-    return saved(placed.join(between, "gram"), "similar-open")
+    return entries.join(groups, entries["id"] == groups["node"]).drop("node", "lead", "lead_n")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
@@ -299,9 +325,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     prefixes = saved(rows.select("_text").mapInArrow(_prefixes(common, width, percent), "id bigint, n bigint, grams array<bigint>"),
                      "similar-prefixes")
     entries = prefixes.select("id", "n", F.posexplode("grams").alias("at", "gram"))
-    shared = saved(entries.groupBy("gram").agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
-                   .where("_first < _last").select("gram"), "similar-grams")
-    entries = saved(entries.join(shared, "gram").distinct(), "similar-entries")
+    entries = saved(_spread(entries, "id"), "similar-entries")
 
     firsts = (described.groupBy("id").agg(F.min(F.struct(FILE_ID, ROW_ID)).alias("_first"))
               .select("id", F.col(f"_first.{FILE_ID}").alias("_f"), F.col(f"_first.{ROW_ID}").alias("_r")))
@@ -312,9 +336,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
 
     links = links_among(_with_first_lead(entries, percent))
     groups = saved(connected_components(nodes, links), "similar-components")
-    links = links.unionByName(links_among(_with_drawn_leads(_placed(entries.where("gram < 0"), groups), percent)))
+    links = links.unionByName(links_among(_with_drawn_leads(saved(_placed(entries.where("gram < 0"), groups), "similar-common"), percent)))
     groups = saved(connected_components(nodes, links), "similar-components")
-    links = links.unionByName(links_among(_with_each_other(_between_groups(_placed(entries, groups)), percent)))
+    links = links.unionByName(links_among(_with_each_other(saved(_spread(_placed(entries, groups), "component"), "similar-open"), percent)))
     groups = saved(connected_components(nodes, links), "similar-components")
     return (described.join(groups, described["id"] == groups["node"], "left")
             .select(FILE_ID, ROW_ID, "doc_id", F.col("n").alias("n_shingles"),
