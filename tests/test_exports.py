@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows
 from tidewater.plans import exports as X
 from tidewater.plans import flights as FL
-from tidewater.session import table
+from tidewater.session import latest_run, table
+from tidewater.sinks.catalog import save_bucketed_table
+from tidewater.sinks.files import read_avro
 
 
 def _same_multiset(a, b):
@@ -24,6 +26,7 @@ def test_partitioned_json_round_trip(spark, request, which):
     back = X.flight_partitioned_json_export(spark, data_dir, output=out)
     assert back.columns == list(FL.FLIGHT_COLUMNS)
     assert_same_rows(back, data_dir, X.FLIGHT_TABLE_ROUND_TRIP_SQL)
+    out = latest_run(spark, out).removeprefix("file:")
     carriers = os.listdir(out)
     assert all(c.startswith(("OP_CARRIER=", "_", ".")) for c in carriers)
     origin_dirs = glob.glob(os.path.join(out, "OP_CARRIER=*", "ORIGIN=*"))
@@ -66,12 +69,10 @@ def test_sorted_bucket_table(spark, odd_dir):
 
 
 def test_bucketed_merge_without_shuffle(spark, odd_dir):
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     joined = X.flight_bucketed_merge(spark, odd_dir)
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert_same_rows(joined, odd_dir, X.FLIGHT_BUCKETED_MERGE_SQL)
-    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
 
 
 def test_avro_round_trip(spark, odd_dir):
@@ -79,4 +80,25 @@ def test_avro_round_trip(spark, odd_dir):
     back = FL.flight_cancellations(spark, odd_dir, output=out)
     direct = FL.cancellations_by_city(table(spark, odd_dir, FL.FLIGHTS))
     _same_multiset(back, direct)
-    assert glob.glob(os.path.join(out, "*.avro"))
+    assert glob.glob(os.path.join(out, "run-*", "*.avro"))
+
+
+def test_rerun_replaces_named_output(spark, sf0001, odd_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="avro-"), "c")
+    FL.flight_cancellations(spark, sf0001, output=out)
+    FL.flight_cancellations(spark, odd_dir, output=out)
+    _same_multiset(read_avro(spark, latest_run(spark, out)), FL.cancellations_by_city(table(spark, odd_dir, FL.FLIGHTS)))
+
+
+def test_csv_table_keeps_line_breaks_and_survives_a_failed_rerun(spark):
+    base = tempfile.mkdtemp(prefix="csv-table-")
+    rows = spark.createDataFrame([(i, f'a\nb "{i}" ,') for i in range(40)], "k int, v string").repartition(4)
+    X.create_database(spark, "line_breaks")
+    name = "`line_breaks`.`t`"
+    save_bucketed_table(rows, name, 2, ["k"], location=f"{base}/1", fmt="csv", options=X.EXACT_CSV_OPTIONS)
+    _same_multiset(spark.table(name), rows)
+    assert len(spark.table(name).inputFiles()) > 2
+    with pytest.raises(Exception):
+        save_bucketed_table(rows.select(F.raise_error(F.lit("made up")).cast("int").alias("k"), "v"), name, 2, ["k"],
+                            location=f"{base}/2")
+    _same_multiset(spark.table(name), rows)

@@ -1,12 +1,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import flights as FL
 from tidewater.plans import weblogs as W
 from tidewater.session import table
-from tidewater.streaming import jobs
+from tidewater.streaming import jobs, snapshots
 from tidewater.operators.sessions import stitch_sessions
 
 
@@ -75,3 +76,43 @@ def test_stitch_bridges_gap_and_overlap(spark):
     assert got == [("a", "2024-03-01 10:00:00", "2024-03-01 11:10:00", 6),
                    ("b", "2024-03-01 10:00:00", "2024-03-01 10:30:00", 5),
                    ("b", "2024-03-01 11:30:01", "2024-03-01 11:30:01", 1)]
+
+
+def _log_line(clock):
+    """A made-up line of one client at the given time."""
+    return f'10.0.0.1 - - [01/Mar/2024:{clock} +0000] "GET /a HTTP/1.1" 200 5 "https://a.example/x" "agent"'
+
+
+def test_late_lines_are_dropped_and_open_windows_kept(spark):
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    for i, clocks in enumerate((["10:01:00", "11:00:30"], ["11:01:00"], ["10:02:00", "11:02:00"])):
+        spark.createDataFrame([(_log_line(c),) for c in clocks], "value string").coalesce(1).write.parquet(f"{base}/src/c{i}")
+    got = jobs.run_late_drop_counts(spark, f"{base}/src/c*/*.parquet", f"{base}/t", f"{base}/ck", files_per_batch=1)
+    assert sorted((str(r.window_start)[11:16], r.hits) for r in got.collect()) == [("10:00", 1), ("11:00", 3)]
+
+
+@pytest.mark.parametrize("run, name", [
+    (jobs.run_referrer_counts, W.ACCESS_LOG), (jobs.run_window_counts, W.ACCESS_LOG), (jobs.run_late_drop_counts, W.ACCESS_LOG),
+    (jobs.run_sessions, W.ACCESS_LOG), (jobs.run_latest_reports, FL.ACTUALS), (jobs.run_weekly_summary, "invoices"),
+    (jobs.run_cancellation_counts, FL.FLIGHTS)], ids=lambda x: getattr(x, "__name__", x))
+def test_stop_before_the_last_commit(spark, odd_dir, run, name):
+    """The table has the last batch, but the checkpoint doesn't know: the restart replays it."""
+    base = tempfile.mkdtemp(prefix="stream-stop-")
+    _write_chunks(table(spark, odd_dir, name), f"{base}/src", 2)
+    args = spark, f"{base}/src/c*/*.parquet", f"{base}/t", f"{base}/ck"
+    want = _rows(run(*args, files_per_batch=1))
+    last = max((f for f in os.listdir(f"{base}/ck/commits") if f.isdigit()), key=int)
+    for file in (last, f".{last}.crc"):
+        if os.path.exists(f"{base}/ck/commits/{file}"):
+            os.remove(f"{base}/ck/commits/{file}")
+    assert _rows(run(*args, files_per_batch=1)) == want
+
+
+def test_generations_hold_the_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "GENERATION_BATCHES", 2)
+    root = tempfile.mkdtemp(prefix="stream-table-")
+    for i in range(5):
+        snapshots.upsert(spark.createDataFrame([(i, i), (None, i), (0, i)], "k int, v int"), i, root, ["k"])
+    got = snapshots.read_current(spark, root, "k int, v int", ["k"])
+    assert sorted(map(tuple, got.where("k > 0").collect())) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert {tuple(r) for r in got.where("k is null or k = 0").collect()} == {(None, 4), (0, 4)}

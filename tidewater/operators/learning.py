@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import ensure_checkpoint_dir
+
 
 def fold_of(columns: Sequence[str], folds: int):
     """Fold number 0..folds-1 from a hash of ``columns``; equal rows share a fold."""
@@ -49,6 +51,7 @@ def cross_fitted_scores(df: DataFrame, label: str, categorical: Sequence[str], n
     numeric columns are cast to DOUBLE with NULL replaced by 0 plus a NULL
     indicator.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     prepared = df.withColumn("_fold", fold_of(fold_keys, folds))
     num_cols = []
     for c in numeric:
@@ -56,8 +59,8 @@ def cross_fitted_scores(df: DataFrame, label: str, categorical: Sequence[str], n
         prepared = prepared.withColumn(f"_{c}_isnull_num", F.col(c).isNull().cast("double"))
         num_cols += [c, f"{c}_isnull"]
     for c in categorical:
-        prepared = prepared.withColumn(c, F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")))
-    features = _feature_pipeline(categorical, num_cols).fit(prepared).transform(prepared)
+        prepared = prepared.withColumn(f"_{c}_text", F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")))
+    features = _feature_pipeline([f"_{c}_text" for c in categorical], num_cols).fit(prepared).transform(prepared)
     features = features.withColumn("_label", F.col(label).cast("double")).cache()
     scored = None
     try:

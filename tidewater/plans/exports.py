@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import fresh_folder, table
+from tidewater.session import fresh_folder, run_folder, table
 from tidewater.sinks.catalog import bucketed_inner_join, create_database, save_bucketed_table
 from tidewater.sinks.files import write_json_partitioned
 from tidewater.sources.files import FLIGHT_FILE_DATE_FORMAT, FLIGHT_FILE_SCHEMA, read_csv_typed, read_json_typed
@@ -18,8 +18,9 @@ FLIGHTS = "flight_times"
 ACTUALS = "flight_actuals"
 # The flight table's columns as stored, with the flight id first
 FLIGHT_TABLE_SCHEMA = "id BIGINT, " + FLIGHT_FILE_SCHEMA
-# CSV options that keep text byte for byte: no trimming, quotes doubled
-EXACT_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV options that keep text byte for byte: no trimming, quotes doubled, line breaks inside quotes.
+# The last makes each file one reading task, so tables are written as many files.
+EXACT_CSV_OPTIONS = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_partitioned_json(flights: DataFrame, path: str, keys: tuple[str, ...] = ("OP_CARRIER", "ORIGIN"),
@@ -38,10 +39,10 @@ def read_partitioned_json(spark: SparkSession, path: str, schema: str = FLIGHT_T
 def flight_partitioned_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every flight row as JSON lines per carrier and origin folder, at most 10,000 per file.
 
-    Each run writes a new folder (or the caller's ``output``, which must not
-    exist yet) and returns it read back; readers take the newest folder.
+    Each run writes a new folder, in ``output`` if given, and returns it read back;
+    readers take ``session.latest_run(spark, output)``.
     """
-    path = output or fresh_folder(spark, "flight_json_export")
+    path = run_folder(spark, "flight_json_export", output)
     export_partitioned_json(table(spark, data_dir, FLIGHTS), path)
     return read_partitioned_json(spark, path)
 
@@ -99,5 +100,19 @@ def read_flight_files(spark: SparkSession, fmt: str, glob: str, multi_line: bool
     raise ValueError(f"unknown flight file format {fmt!r}")
 
 
+def read_same_flights(spark: SparkSession, globs: dict[str, str], multi_line: bool = False) -> DataFrame:
+    """The rows of flight-time files that exist in several formats; fails if any two differ.
+
+    ``globs`` names the files of each format.  Row counts and sums of row hashes are
+    compared, so repeated rows count and their order doesn't.
+    """
+    loads = {fmt: read_flight_files(spark, fmt, glob, multi_line) for fmt, glob in globs.items()}
+    sums = {fmt: tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first())
+            for fmt, df in loads.items()}
+    if len(set(sums.values())) > 1:
+        raise ValueError(f"flight files differ between formats (rows, sum of hashes): {sums}")
+    return next(iter(loads.values()))
+
+
 def without_id(flights: DataFrame) -> DataFrame:
     return flights.select(*[F.col(c) for c in flights.columns if c != "id"])

@@ -14,7 +14,7 @@ from tidewater.operators.learning import cross_fitted_scores
 from tidewater.operators.ranking import rank_within, top_k
 from tidewater.operators.sampling import sample_by_group
 from tidewater.operators.sketches import group_quantiles
-from tidewater.session import fresh_folder, table
+from tidewater.session import fresh_folder, run_folder, table
 from tidewater.sinks.catalog import create_database
 from tidewater.sinks.files import read_avro, write_avro
 
@@ -66,7 +66,7 @@ def flight_cancellations(spark: SparkSession, data_dir: str, partitions: int = 2
         profile = sorted(tuple(r) for r in partition_profile(df).collect())
         log.info("rows per partition %s spreading: %s", label, profile)
     result = cancellations_by_city(flights)
-    path = output or fresh_folder(spark, "flight_cancellations_avro")
+    path = run_folder(spark, "flight_cancellations_avro", output)
     write_avro(result, path)
     return read_avro(spark, path)
 
@@ -271,11 +271,11 @@ def flight_partition_profile(spark: SparkSession, data_dir: str, partitions: int
 def latest_reports(actuals: DataFrame) -> DataFrame:
     """Each flight's report with the greatest ``reported_at`` (copies count once).
 
-    A max over (reported_at, fields) is a plain aggregate, so it combines
-    map-side before the shuffle on id.
+    Reports of one flight and time are copies, so the fields belong together.
+    Each is an aggregate of fixed width, which hashes and combines map-side.
     """
-    r = F.max(F.struct("reported_at", *REPORT_FIELDS)).alias("_r")
-    return actuals.groupBy("id").agg(r).select("id", "_r.*")
+    return actuals.groupBy("id").agg(F.max("reported_at").alias("reported_at"),
+                                     *[F.max_by(c, "reported_at").alias(c) for c in REPORT_FIELDS])
 
 
 def merge_status(flights: DataFrame, actuals: DataFrame) -> DataFrame:

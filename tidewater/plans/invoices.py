@@ -18,7 +18,7 @@ from tidewater.operators.layout import cached
 from tidewater.operators.learning import kmeans_segments
 from tidewater.operators.ranking import top_k_per_group
 from tidewater.operators.sketches import group_quantiles
-from tidewater.session import fresh_folder, table
+from tidewater.session import run_folder, table
 from tidewater.sinks.files import write_single_parquet
 from tidewater.sources.files import INVOICE_RAW_SCHEMA, read_csv_typed
 
@@ -138,16 +138,15 @@ def write_invoice_reports(spark: SparkSession, data_dir: str, output: str | None
     """Load and type the invoices once, cached, and write the four invoice reports from them.
 
     Writes ``totals``, ``values``, ``weekly`` (one Parquet data file) and
-    ``running_total`` under ``output`` (a new folder by default) and returns
-    the folder of each.  The cache is released when the reports are written.
+    ``running_total``, each into a new folder, under ``output/<report>`` if given,
+    and returns the folder of each.  The cache is released when the reports are written.
     """
-    base = output or fresh_folder(spark, "invoice_reports")
     typed = type_invoices(table(spark, data_dir, INVOICES)).select(
         "InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "Country")
     paths = {}
     with cached(typed):
         for name, report in invoice_reports(typed).items():
-            paths[name] = f"{base}/{name}"
+            paths[name] = run_folder(spark, f"invoice_{name}", output and f"{output}/{name}")
             if name == "weekly":
                 write_single_parquet(report, paths[name])
             else:
@@ -380,12 +379,10 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 def new_customers_by_month(typed: DataFrame) -> DataFrame:
     """Customers per month of their first dated invoice line, with that month's value from them."""
     dated = typed.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
-    first = dated.groupBy("CustomerID").agg(F.trunc(F.min("InvoiceDate"), "month").alias("month"))
-    first_month_value = (dated.withColumn("month", F.trunc("InvoiceDate", "month"))
-                         .join(first, ["CustomerID", "month"])
-                         .groupBy("month").agg(money(F.sum(line_value("UnitPrice", "Quantity"))).alias("first_month_value")))
-    counts = first.groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"))
-    return counts.join(first_month_value, "month").select("month", "new_customers", "first_month_value")
+    monthly = (dated.groupBy("CustomerID", F.trunc("InvoiceDate", "month").alias("month"))
+               .agg(F.sum(line_value("UnitPrice", "Quantity")).alias("_value")))
+    first = monthly.groupBy("CustomerID").agg(F.min("month").alias("month"), F.min_by("_value", "month").alias("_value"))
+    return first.groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"), money(F.sum("_value")).alias("first_month_value"))
 
 
 def invoice_new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

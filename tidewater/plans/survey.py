@@ -192,7 +192,7 @@ def treatment_scores(survey: DataFrame, folds: int = 5) -> DataFrame:
                 .withColumn("_age", F.when(F.col("Age").between(15, 80), F.col("Age")))
                 .withColumn("_gender", recode("Gender")))
     scored = cross_fitted_scores(
-        prepared, label="_label", categorical=list(ANSWER_COLUMNS) + ["_gender"], numeric=["_age"],
+        prepared, label="_label", categorical=[c for c in ANSWER_COLUMNS if c != "Gender"] + ["_gender"], numeric=["_age"],
         fold_keys=survey.columns, score="treatment_score", folds=folds)
     return scored.select("Timestamp", "Country", "treatment", "treatment_score")
 

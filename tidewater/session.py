@@ -45,6 +45,44 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was committed, in the order of their names."""
+    path, fs = _file_system(spark, f"{pattern}/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(path) or [])
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly under ``folder`` in the order of their names; none if it doesn't exist."""
+    path, fs = _file_system(spark, f"{folder}/*")
+    return sorted(s.getPath().toString() for s in fs.globStatus(path) or [] if s.isDirectory())
+
+
+def run_folder(spark: SparkSession, name: str, output: str | None = None) -> str:
+    """Where one run writes its result: a new folder in ``output``, or in the shared folder.
+
+    Runs in ``output`` are numbered.  A later run replaces an earlier one for all
+    who read ``latest_run``; until it is complete, they see the earlier one.
+    """
+    if output is None:
+        return fresh_folder(spark, name)
+    runs = finished_folders(spark, f"{output}/run-*")
+    number = int(runs[-1].rsplit("/", 1)[1].split("-")[1]) + 1 if runs else 1
+    return f"{output}/run-{number:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, output: str) -> str:
+    """The folder of the newest complete run in ``output``."""
+    runs = finished_folders(spark, f"{output}/run-*")
+    if not runs:
+        raise FileNotFoundError(f"no complete run in {output}")
+    return runs[-1]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by resolving the shared folder."""
     shared_folder(spark)

@@ -10,6 +10,7 @@ an earlier session left behind.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,22 +28,25 @@ def save_bucketed_table(df: DataFrame, table: str, buckets: int, keys: Sequence[
                         fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Save ``df`` as ``table`` at the new ``location`` in ``buckets`` buckets on ``keys``.
 
-    An existing table of that name is dropped from the catalog first (its
-    files stay); the location must not exist yet.
+    The location must not exist yet.  The table is written under a name of its own
+    and takes over ``table`` when complete, so a failed run leaves an existing
+    table as it was.  The old table's files stay.
 
-    Rows are hash-partitioned on the keys into exactly ``buckets`` tasks first,
-    so each task writes one file per bucket and all of a key's rows land in
+    Every task that holds rows writes one file per bucket, without a shuffle, so
+    the number of buckets doesn't limit the writers.  All of a key's rows land in
     one bucket.  ``sort_keys`` sorts each bucket file.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = (df.repartition(buckets, *[F.col(k) for k in keys]).write.format(fmt)
-              .mode("errorifexists").option("path", location).bucketBy(buckets, *keys))
+    tag = f"_{uuid.uuid4().hex[:8]}"
+    written = f"{table[:-1]}{tag}`" if table.endswith("`") else table + tag
+    writer = (df.write.format(fmt).mode("errorifexists").option("path", location).bucketBy(buckets, *keys))
     if sort_keys:
         writer = writer.sortBy(*sort_keys)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.saveAsTable(table)
+    writer.saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {table}")
 
 
 def bucketed_inner_join(left: DataFrame, right: DataFrame, key: str, suffix: str = "_r") -> DataFrame:

@@ -1,8 +1,8 @@
 """File writers.
 
 A writer never deletes: it fails when its target path already exists.  Write
-each run to a new folder (``tidewater.session.fresh_folder``) and read the
-newest one; that is how the jobs replace earlier output.
+each run to a new folder (``tidewater.session.run_folder``) and read the
+newest one (``latest_run``); that is how the jobs replace earlier output.
 """
 
 from __future__ import annotations

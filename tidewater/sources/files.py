@@ -27,11 +27,6 @@ INVOICE_RAW_SCHEMA = (
     "InvoiceNo STRING, StockCode STRING, Description STRING, Quantity INT, "
     "InvoiceDate STRING, UnitPrice FLOAT, CustomerID INT, Country STRING"
 )
-# The typed invoice columns
-INVOICE_SCHEMA = (
-    "InvoiceNo STRING, StockCode STRING, Description STRING, Quantity INT, "
-    "InvoiceDate DATE, UnitPrice FLOAT, CustomerID INT, Country STRING"
-)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -39,6 +34,14 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
 
 
+def _with_every_field(df: DataFrame) -> DataFrame:
+    """Keep all columns in the scan, so a bad field fails the read whichever columns are used.
+
+    The condition holds for every row, but cannot be decided without its fields.
+    """
+    return df.where(F.size(F.array(*[F.col(f"`{c}`").isNull() for c in df.columns])) == len(df.columns))
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: str | StructType, *,
                    header: bool = True, date_format: str | None = None,
                    mode: str = "FAILFAST", multi_line: bool = False) -> DataFrame:
@@ -53,7 +56,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str | StructType, *,
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if date_format:
         reader = reader.option("dateFormat", date_format)
-    return reader.csv(path)
+    return _with_every_field(reader.csv(path)) if mode == "FAILFAST" else reader.csv(path)
 
 
 def read_json_typed(spark: SparkSession, path: str, schema: str | StructType, *,
@@ -62,7 +65,7 @@ def read_json_typed(spark: SparkSession, path: str, schema: str | StructType, *,
     reader = spark.read.schema(schema).option("mode", mode)
     if date_format:
         reader = reader.option("dateFormat", date_format)
-    return reader.json(path)
+    return _with_every_field(reader.json(path)) if mode == "FAILFAST" else reader.json(path)
 
 
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
