@@ -17,12 +17,15 @@ from tidewater.llm.rows import FILE_ID, ROW_ID, identified, saved
 #: Long runs of characters that keys, tokens and encoded bytes are made of.
 CANDIDATE = "[A-Za-z0-9+/_.~-]{16,}"
 SECRET_WORDS = "(?i)(key|token|secret|passw|pwd|auth|credential|bearer|private)"
+#: A secret-like name and its assignment, up to where the value starts.
+ASSIGNED = ("(?i:key|token|secret|pass(?:w|phrase|\\b)|pwd|auth|credential|bearer|private)[A-Za-z0-9_.-]{0,40}[\"'\\]]{0,2}"
+            "\\s{0,5}(?:=>?|:=?)\\s{0,5}")
 SAMPLE_WORDS = "(?i)(example|sample|dummy|placeholder|changeme|test|fake)"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 300
 MAX_LABELLED = 100_000
 FEATURES = ("length", "transitions", "digits", "capitals", "variety", "dictionary", "path_like", "path_sample",
-            "secret_before", "assigned", "sample_near", "quoted")
+            "secret_before", "assigned", "named", "sample_near", "quoted")
 
 
 def common_words(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WORDS) -> list[str]:
@@ -37,7 +40,8 @@ def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> Dat
 
     The texts between matches give the context; their lengths, added up per
     text, give the places.  Returns the row identity, ``doc_id, path, value, start,
-    before, after``.  NULL texts have none.
+    before, after`` and ``named``: whether the value is assigned to a secret-like
+    name, which may itself be a candidate.  NULL texts have none.
     """
     matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     found = (identified(docs, "secret-documents")
@@ -46,7 +50,9 @@ def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> Dat
              .withColumn("_g", F.split("_t", CANDIDATE, -1)))
     parts = F.transform("_m", lambda m, i: F.struct(
         i.alias("i"), m.alias("value"), F.length(F.get("_g", i)).alias("gap"),
-        F.right(F.get("_g", i), F.lit(CONTEXT_CHARS)).alias("before"), F.left(F.get("_g", i + 1), F.lit(CONTEXT_CHARS)).alias("after")))
+        F.right(F.get("_g", i), F.lit(CONTEXT_CHARS)).alias("before"), F.left(F.get("_g", i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+        F.right(F.concat(F.coalesce(F.get("_m", i - 1), F.lit("")), F.get("_g", i)), F.lit(2 * CONTEXT_CHARS))
+        .rlike(ASSIGNED + "[\"']?$").alias("named")))
     rows = found.select(FILE_ID, ROW_ID, "doc_id", "path", F.explode(parts).alias("_p")).select(
         FILE_ID, ROW_ID, "doc_id", "path", "_p.*")
     so_far = Window.partitionBy(FILE_ID, ROW_ID).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
@@ -71,7 +77,7 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "dictionary": _share(F.lower(value), known) if dictionary else F.lit(0.0),
         "path_like": _share(value, "[/.]"), "path_sample": path.rlike(SAMPLE_WORDS),
         "secret_before": F.col("before").rlike(SECRET_WORDS) | value.rlike(SECRET_WORDS),
-        "assigned": F.col("before").rlike("[=:]\\s*[\"']?$"),
+        "assigned": F.col("before").rlike("[=:]>?\\s*[\"']?$"), "named": F.col("named"),
         "sample_near": F.concat("before", value, "after").rlike(SAMPLE_WORDS), "quoted": F.col("after").rlike("^[\"']")}
     return found.select("*", *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"f_{n}") for n, c in columns.items()])
 
