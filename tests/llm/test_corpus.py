@@ -201,3 +201,15 @@ def test_secret_scan_removes_false_positives(spark):
 def test_pipeline_keeps_columns(spark, sf0001):
     found = corpus_pipeline.run(spark, sf0001)
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"] and found.count() > 0
+
+
+def test_short_and_wide_values_are_candidates(spark):
+    # Credentials made up for the test.
+    cases = {"password = \"hunter2!\" ok": ["hunter2!"], "DB_PASS=Tr0ub4dor&3 x": ["Tr0ub4dor&3"], "{'pwd': 'a#b$c%d^e'}": ["a#b$c%d^e"],
+             "some_long_secret_name='it\"s 4 words'": ["some_long_secret_name", "it\"s 4 words"], "size = \"small\" and 12:30": [],
+             "é😀 key := p@ss, token=\"a b=0123456789abcdefXY\"": ["p@ss", "a", "0123456789abcdefXY"], "password = \"\"": []}
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(cases)], "doc_id bigint, text string, source string")
+    rows = secrets.candidates(docs).orderBy("doc_id", "start").collect()
+    for i, (text, values) in enumerate(cases.items()):
+        own = [r for r in rows if r.doc_id == i]
+        assert [r.value for r in own] == values and all(text[r.start:].startswith(r.value) for r in own)

@@ -14,12 +14,25 @@ from pyspark.sql.window import Window
 
 from tidewater.llm.rows import FILE_ID, ROW_ID, identified, saved
 
-#: Long runs of characters that keys, tokens and encoded bytes are made of.
-CANDIDATE = "[A-Za-z0-9+/_.~-]{16,}"
 SECRET_WORDS = "(?i)(key|token|secret|passw|pwd|auth|credential|bearer|private)"
-#: A secret-like name and its assignment, up to where the value starts.
+#: A secret-like name and its assignment, up to where the value or its quote starts.
 ASSIGNED = ("(?i:key|token|secret|pass(?:w|phrase|\\b)|pwd|auth|credential|bearer|private)[A-Za-z0-9_.-]{0,40}[\"'\\]]{0,2}"
-            "\\s{0,5}(?:=>?|:=?)\\s{0,5}")
+            "\\s{0,5}(?:={1,3}>?|:=?)\\s{0,5}")
+#: Long runs of characters that keys, tokens and encoded bytes are made of.
+LONG_RUN = "[A-Za-z0-9+/_.~-]{16,}"
+
+
+def _assigned_values() -> str:
+    """Values of any length and characters after ``ASSIGNED``; the short look back first spares most places the long one.
+
+    A quoted phrase is one value unless it holds a long run or another assignment;
+    then its words are looked at one by one.
+    """
+    quoted = [f"(?<={ASSIGNED}{q})(?:(?![^{q}\\r\\n]*?(?:[=:]|{LONG_RUN}))[^{q}\\r\\n]++(?={q})|[^\\s{q}]++)" for q in "\"'"]
+    return f"(?<=[=:>\\s\"'])(?<=[=:>]\\s{{0,5}}[\"']?)(?:{'|'.join(quoted)}|(?<={ASSIGNED})(?!(?<=[=:])[=>])[^\\s\"'<>,;]++)"
+
+
+CANDIDATE = f"{_assigned_values()}|{LONG_RUN}"
 SAMPLE_WORDS = "(?i)(example|sample|dummy|placeholder|changeme|test|fake)"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 300
