@@ -213,3 +213,9 @@ def test_short_and_wide_values_are_candidates(spark):
     for i, (text, values) in enumerate(cases.items()):
         own = [r for r in rows if r.doc_id == i]
         assert [r.value for r in own] == values and all(text[r.start:].startswith(r.value) for r in own)
+
+
+def test_distinct_documents_of_built_rows(spark, docs):
+    rows = docs.where("doc_id < 6")
+    assert {r.doc_id for r in similarity.distinct_documents(rows).collect()} == {0, 4, 5}
+    assert {r.doc_id for r in similarity.distinct_documents(rows.unionByName(docs.where("doc_id = 9"))).collect()} == {0, 4, 5, 9}

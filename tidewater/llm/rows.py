@@ -28,8 +28,11 @@ def identified(docs: DataFrame, name: str = "rows") -> DataFrame:
 
     Unlike ``monotonically_increasing_id`` they do not depend on how a scan is
     split, so two passes over ``docs`` agree even when executors come and go.
-    Tables that do not come straight from files are written first.
+    Tables that do not come straight from files are written first.  Rows that have
+    the two columns keep them.
     """
+    if {FILE_ID, ROW_ID} <= set(docs.columns):
+        return docs
     ids = [F.xxhash64("_metadata.file_path").alias(FILE_ID),
            F.col("_metadata.row_index").alias(ROW_ID)]
     try:

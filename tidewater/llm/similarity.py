@@ -356,7 +356,7 @@ def document_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
 def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the least id (then place), with its own columns."""
     rows = identified(docs, "distinct-documents")
-    placed = saved(similar_groups(docs, width, percent), "similar-groups")
+    placed = saved(similar_groups(rows, width, percent), "similar-groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("_null"), "doc_id", FILE_ID, ROW_ID)).alias("_first")
     kept = (placed.where("component is not null").groupBy("component").agg(first)
             .select(F.col(f"_first.{FILE_ID}").alias("_f"), F.col(f"_first.{ROW_ID}").alias("_r"))
