@@ -219,3 +219,12 @@ def test_distinct_documents_of_built_rows(spark, docs):
     rows = docs.where("doc_id < 6")
     assert {r.doc_id for r in similarity.distinct_documents(rows).collect()} == {0, 4, 5}
     assert {r.doc_id for r in similarity.distinct_documents(rows.unionByName(docs.where("doc_id = 9"))).collect()} == {0, 4, 5, 9}
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='wrapper has-sidebar'><article><p>Story</article><div class=sidebar>Links</div></div>",
+    "<article class='post comments-open'><p>Story<div class=comments><article class=comment>Nice</article></div></article>",
+    "<form id=page><main><div class='has-sidebar'><article>Story<form>Your name</form></article></div></main></form>",
+    "<p>Story</p><form>Your name</form><div class=ad>Buy</div>"])
+def test_names_do_not_drop_the_article(page):
+    assert html_text.main_text(page, set()) == "Story"

@@ -47,10 +47,13 @@ class Element:
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements of a page and its text blocks, each with the number of its element.
 
+    Forms and elements named like menus or adverts are skipped, unless they are or
+    enclose an article: then the name or form concerns the page, not a part of it.
     White space inside a block becomes one space, references are decoded, and
     markup that is never closed or cut off ends where its parent or the page ends.
     """
     elements, blocks, stack, text = [Element("", -1, False, 0)], [], [0], []
+    named: set[int] = set()
 
     def close_block() -> None:
         if content := " ".join(html.unescape("".join(text)).split()):
@@ -82,17 +85,33 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             close(len(stack) - (elements[stack[-1]].tag in PARAGRAPHS and tag not in ("td", "th", "p") or elements[stack[-1]].tag == "p"))
             names = " ".join(NAMED.findall(token["attributes"] or ""))
             inside = any(elements[i].tag in ("article", "main") for i in stack)
-            skipped = (tag in BOILERPLATE or tag == "header" and not inside or tag not in ("html", "body", "main")
-                       and bool(BOILERPLATE_NAME.search(names)))
-            elements.append(Element(tag, stack[-1], elements[stack[-1]].skipped or skipped, len(blocks)))
+            if tag == "form" or tag not in ("html", "body", "main") and BOILERPLATE_NAME.search(names):
+                named.add(len(elements))
+            skipped = tag in BOILERPLATE - {"form"} or tag == "header" and not inside
+            elements.append(Element(tag, stack[-1], skipped, len(blocks)))
             if tag not in VOID:
                 stack.append(len(elements) - 1)
             else:
                 elements[-1].last = len(blocks)
     close(0)
+    around = _around_articles(elements)
+    for i, e in enumerate(elements[1:], 1):
+        e.skipped = e.skipped or elements[e.parent].skipped or i in named and i not in around
     return elements, blocks
 
 
+def _around_articles(elements: list[Element]) -> set[int]:
+    """Articles and what encloses them; an article within another one, such as a comment, is a part of that."""
+    within, around = [False] * len(elements), set()
+    for i, e in enumerate(elements[1:], 1):
+        within[i] = within[e.parent] or elements[e.parent].tag == "article"
+        if e.tag in ("article", "main") and not within[i]:
+            while i > 0 and i not in around:
+                around.add(i)
+                i = elements[i].parent
+    return around
+
+
 def _hash(tag: str, blocks: list[tuple[int, str]]) -> int:
     return int.from_bytes(hashlib.blake2b("\n".join([tag, *(t for _, t in blocks)]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
