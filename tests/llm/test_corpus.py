@@ -228,3 +228,10 @@ def test_distinct_documents_of_built_rows(spark, docs):
     "<p>Story</p><form>Your name</form><div class=ad>Buy</div>"])
 def test_names_do_not_drop_the_article(page):
     assert html_text.main_text(page, set()) == "Story"
+
+
+def test_template_needs_as_many_pages_on_a_large_site(spark):
+    # Invented pages of one site; less than one in a hundred share a block.
+    rows = [(i, f"http://site.example/{i}", f"<div>Story {i}</div>" + "<div>Join us</div>" * (i < 6)) for i in range(700)]
+    found = html_text.page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(700)}

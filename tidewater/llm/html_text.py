@@ -12,10 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import saved
+from tidewater.llm.rows import FILE_ID, ROW_ID, identified, saved
 
 LEAST_PAGES = 5
-LEAST_PERCENT = 1
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>"""
                    r"""|</?[a-zA-Z!?][^>]*+(?:>|\Z)""", re.S)
@@ -153,11 +152,11 @@ def main_text(page: str | None, template: set[int]) -> str:
 def _page_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for host, page in zip(batch["host"], batch["html"]):
+        for file, row, host, page in zip(batch[FILE_ID], batch[ROW_ID], batch["host"], batch["html"]):
             elements, blocks = parse(page)
             body = _hash("", blocks)
-            rows += [(host, h, body) for h in set(subtrees(elements, blocks).values())]
-        yield pd.DataFrame(rows, columns=["host", "subtree", "body"])
+            rows += [(file, row, host, h, body) for h in set(subtrees(elements, blocks).values())]
+        yield pd.DataFrame(rows, columns=["_f", "_r", "host", "subtree", "body"])
 
 
 def _page_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,18 +166,18 @@ def _page_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host the element subtrees that recur on many different pages.
+    """Per page those of its element subtrees that recur on at least ``LEAST_PAGES`` different pages of its host.
 
-    Many is at least ``LEAST_PAGES`` and ``LEAST_PERCENT`` of the host's pages, so
-    a host has at most ``100 / LEAST_PERCENT`` times as many as a page has elements.
-    Copies of one page count once.  Returns ``host, template``.
+    Copies of one page count once.  Recurring subtrees are joined to the pages
+    that have them, so no list grows with a host.  Returns ``_f, _r``, the page's
+    row identity, and ``template``.
     """
-    hosts = pages.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("_pages"))
-    found = (pages.select("host", "html").where("html is not null")
-             .mapInPandas(_page_subtrees, "host string, subtree bigint, body bigint").distinct()
-             .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES))
-    return saved(found.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).where(100 * F.col("n") >= LEAST_PERCENT * F.col("_pages"))
-                 .groupBy("host").agg(F.collect_list("subtree").alias("template")), "site-templates")
+    found = saved(pages.select(FILE_ID, ROW_ID, "host", "html").where("html is not null")
+                  .mapInPandas(_page_subtrees, "_f bigint, _r bigint, host string, subtree bigint, body bigint"), "page-subtrees")
+    recurring = (found.select("host", "subtree", "body").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.col("n") >= LEAST_PAGES).select("host", "subtree"))
+    return (found.join(saved(recurring, "site-templates"), ["host", "subtree"], "left_semi")
+            .groupBy("_f", "_r").agg(F.collect_list("subtree").alias("template")))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -187,12 +186,12 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Element subtrees are hashed and counted per host over all pages; those that
     recur are deleted along with menus, headers, footers, sidebars, notices,
     adverts, forms and comments.  NULL and empty pages give an empty text.  Pages
-    without a host in their URL share the template of the NULL host.
+    without a host in their URL count as one site.
     """
-    host = F.nullif(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    own = pages.select("page_id", "url", host.alias("host"), "html")
-    templates = site_templates(own).withColumnRenamed("host", "_host")
-    joined = own.join(templates, F.col("host").eqNullSafe(F.col("_host")), "left").select("page_id", "url", "html", "template")
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+    own = identified(pages.select("page_id", "url", "html"), "web-pages").withColumn("host", host)
+    joined = (own.join(site_templates(own), (F.col(FILE_ID) == F.col("_f")) & (F.col(ROW_ID) == F.col("_r")), "left")
+              .select("page_id", "url", "html", "template"))
     id_type = pages.schema["page_id"].dataType.simpleString()
     return (joined.mapInPandas(_page_texts, f"page_id {id_type}, url string, text string")
             .withColumn("n_chars", F.length("text").cast("bigint")))
