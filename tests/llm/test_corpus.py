@@ -221,6 +221,17 @@ def test_distinct_documents_of_built_rows(spark, docs):
     assert {r.doc_id for r in similarity.distinct_documents(rows.unionByName(docs.where("doc_id = 9"))).collect()} == {0, 4, 5, 9}
 
 
+def test_long_unseen_words_keep_their_probability():
+    import pandas as pd
+    from types import SimpleNamespace
+    pieces = language_model.Pieces.of({b" a": 4, b"b": 3})
+    words = [b"x" * 300, b"x" * 3000]
+    batch = pd.DataFrame({"word": [1, 2], "c": [0, 0], "bytes": words})
+    found = next(language_model._score_words(SimpleNamespace(value=pieces), 100, 10)(iter([batch]))).score
+    share = math.log10(0.01 / (7 + 256 * 0.01))
+    assert found.tolist() == pytest.approx([math.log10(0.075) + (len(w) + 1) * share for w in words])
+
+
 @pytest.mark.parametrize("page", [
     "<div class='wrapper has-sidebar'><article><p>Story</article><div class=sidebar>Links</div></div>",
     "<article class='post comments-open'><p>Story<div class=comments><article class=comment>Nice</article></div></article>",

@@ -135,11 +135,13 @@ def _score_words(shared: Broadcast, tokens: int, kinds: int):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             c = batch["c"].to_numpy(float)
-            spelled = np.exp(shared.value.log_marginals([b" " + bytes(b) for b in batch["bytes"]]).clip(-700))
+            spelled = shared.value.log_marginals([b" " + bytes(b) for b in batch["bytes"]])
             rest = DISCOUNT * kinds / tokens if tokens else 1.0
-            lattice = np.maximum(c - DISCOUNT, 0) / max(tokens, 1) + rest * spelled
+            with np.errstate(divide="ignore"):
+                whole = np.log(np.maximum(c - DISCOUNT, 0) / max(tokens, 1))
+            lattice = np.logaddexp(whole, np.log(rest) + spelled)
             yield pd.DataFrame({"word": batch["word"], "c": batch["c"],
-                                "base": np.log10((c + 1) / (tokens + kinds + 1)), "score": np.log10(lattice)})
+                                "base": np.log10((c + 1) / (tokens + kinds + 1)), "score": lattice / np.log(10)})
     return score
 
 
