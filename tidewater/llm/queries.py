@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import (decontamination, html_text, language_model, mixing, personal_data, quality_model,
-                           quality_rules, sharding, similarity)
+from tidewater.llm import (conversation_trie, decontamination, html_text, language_model, lexical_search, mixing, packing,
+                           personal_data, quality_model, quality_rules, sharding, similarity)
 from tidewater.session import table
 
 
@@ -52,3 +52,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of sources with weights 5, 2, 1 takes."""
     return mixing.mixed_words(table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in training sequences of 2,048 tokens."""
+    return packing.packed_documents(table(spark, data_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of conversations whose groups of 20 share first turns."""
+    return conversation_trie.forked_trie(table(spark, data_dir, "conversations"))
+
+
+def item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
