@@ -23,6 +23,7 @@ ORACLE = [
     (FL.flight_status_merge, FL.FLIGHT_STATUS_MERGE_SQL),
     (FL.flight_late_reports, FL.FLIGHT_LATE_REPORTS_SQL),
     (FL.flight_orphan_actuals, FL.FLIGHT_ORPHAN_ACTUALS_SQL),
+    (FL.flight_status_history, FL.FLIGHT_STATUS_HISTORY_SQL),
 ]
 
 
@@ -83,3 +84,11 @@ def test_taxi_quantiles_within_rank_error(spark, odd_dir):
         for q, v in zip((0.5, 0.95), got[dest]):
             target = max(1, math.ceil(q * n))
             assert v in [x for i, x in enumerate(vals, 1) if abs(i - target) <= 0.01 * n]
+
+
+def test_status_that_returns_is_a_new_version(spark):
+    rows = [(1, f"2024-01-01 0{h}:00:00", dep, None, None, 0) for h, dep in [(3, 900), (1, None), (2, None), (4, None), (4, None), (5, 900), (6, 900)]]
+    reports = spark.createDataFrame(rows, "id bigint, reported_at string, DEP_TIME int, ARR_TIME int, TAXI_IN int, CANCELLED int")
+    got = FL.status_history(reports.withColumn("reported_at", F.col("reported_at").cast("timestamp_ntz"))).orderBy("version").collect()
+    assert [(r.version, r.valid_from.hour, r.valid_to and r.valid_to.hour, r.DEP_TIME, r.reports) for r in got] == [
+        (1, 1, 3, None, 2), (2, 3, 4, 900, 1), (3, 4, 5, None, 1), (4, 5, None, 900, 2)]

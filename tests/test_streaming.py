@@ -116,3 +116,44 @@ def test_generations_hold_the_whole_table(spark, monkeypatch):
     got = snapshots.read_current(spark, root, "k int, v int", ["k"])
     assert sorted(map(tuple, got.where("k > 0").collect())) == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert {tuple(r) for r in got.where("k is null or k = 0").collect()} == {(None, 4), (0, 4)}
+
+
+@pytest.fixture
+def board(spark):
+    """Run the departure board over made-up reports, one batch per list."""
+    base = tempfile.mkdtemp(prefix="stream-board-")
+    spark.createDataFrame([(i, "2024-05-01", "ABC" if i < 4 else "DEF", 1000) for i in (1, 2, 3, 4, 4)], "id bigint, d string, ORIGIN string, CRS_DEP_TIME int") \
+        .withColumn("FL_DATE", F.to_date("d")).write.parquet(f"{base}/flights")
+
+    def run(*batches):
+        for i, rows in enumerate(batches):
+            df = spark.createDataFrame([(f, f"2024-05-0{day} 12:00:00", dep, None, None, c) for f, day, dep, c in rows],
+                                       "id bigint, t string, DEP_TIME int, ARR_TIME int, TAXI_IN int, CANCELLED int")
+            df.select("id", F.to_timestamp_ntz("t").alias("reported_at"), *FL.REPORT_FIELDS).coalesce(1).write.parquet(f"{base}/src/c{i}")
+        return again()
+
+    def again():
+        rows = jobs.run_departure_board(spark, f"{base}/src/c*/*.parquet", f"{base}/t", f"{base}/ck", flights=f"{base}/flights", files_per_batch=1)
+        return sorted(tuple(r)[1:] for r in rows.collect())
+    return run, again, base
+
+
+def test_board_takes_back_what_is_corrected(board):
+    late, early, off = (1, 1, 1030, 0), (1, 3, 1005, 0), (2, 2, None, 1)
+    got = board[0]([late, off, (9, 1, 1030, 0)], [early, (2, 1, 1100, 0), off], [(2, 4, 1100, None), (3, 1, None, 0), (4, 1, 1015, 0), (4, 1, 1015, 0)])
+    assert got == [("ABC", 3, 0, 0), ("DEF", 1, 0, 1)]
+
+
+def test_board_survives_a_stop_between_its_two_writes(board, monkeypatch):
+    run, again, base = board
+    write = jobs.upsert
+
+    def stopped(batch, batch_id, root, keys):
+        if batch_id == 1 and root.endswith("counted"):
+            raise RuntimeError("made-up stop")
+        write(batch, batch_id, root, keys)
+    monkeypatch.setattr(jobs, "upsert", stopped)
+    with pytest.raises(Exception):
+        run([(1, 1, 1030, 0), (2, 1, 1000, 0)], [(1, 2, None, 1), (3, 1, 1020, 0)])
+    monkeypatch.setattr(jobs, "upsert", write)
+    assert again() == [("ABC", 3, 1, 1)]

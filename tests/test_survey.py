@@ -11,6 +11,7 @@ ORACLE = [
     (S.survey_gender_country_pivot, S.SURVEY_GENDER_COUNTRY_PIVOT_SQL),
     (S.survey_treatment_rate_by_country, S.SURVEY_TREATMENT_RATE_BY_COUNTRY_SQL),
     (S.survey_duplicate_submissions, S.SURVEY_DUPLICATE_SUBMISSIONS_SQL),
+    (S.survey_treatment_associations, S.SURVEY_TREATMENT_ASSOCIATIONS_SQL),
 ]
 
 
@@ -84,3 +85,12 @@ def test_counts_from_csv_with_header(spark, odd_dir, tmp_path):
     write_csv(survey, str(tmp_path / "survey"), header=True)
     got = S.country_counts_from_csv(spark, str(tmp_path / "survey"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, S.country_counts(survey).collect()))
+
+
+def test_associations_count_empty_cells(spark):
+    rows = [("Yes", "a", "x"), ("Yes", "a", "x"), ("No", "b", "x"), ("No", "c", "x")]
+    others = [q for q in S.QUESTIONS if q not in ("treatment", "leave", "benefits")]
+    answers = spark.createDataFrame(rows, "treatment string, leave string, benefits string").selectExpr("*", *[f"treatment {q}" for q in others])
+    got = {r.question: tuple(r)[1:] for r in S.associations(answers).collect()}
+    assert got["leave"] == pytest.approx((4.0, 2, 1.0))
+    assert got["benefits"] == (0.0, 0, None) and got["anonymity"] == pytest.approx((4.0, 1, 1.0))

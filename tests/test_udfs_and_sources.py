@@ -11,7 +11,7 @@ from tidewater.operators.layout import cached, partition_count, partition_profil
 from tidewater.plans import survey as S
 from tidewater.session import table
 from tidewater.sinks.files import read_avro, write_avro, write_csv, write_single_parquet
-from tidewater.sources.files import lookup_table, read_csv_inferred, read_glob, read_json_inferred
+from tidewater.sources.files import lookup_table, read_csv_inferred, read_csv_text, read_glob, read_json_inferred
 
 
 def recode_in_python(text):
@@ -78,3 +78,21 @@ def test_layout_helpers(spark, odd_dir):
     assert not df.is_cached
     lookup = lookup_table(spark, [("01", "x")], "prod_id string, prod_name string")
     assert lookup.first().prod_name == "x"
+
+
+def test_csv_text_survives_byte_for_byte(spark, tmp_path):
+    texts = ["", None, "a\nb", "a\r\nb", "a\rb", "\n", ' "quoted", ', "NULL", "back\\slash\\", "\\", " "]
+    rows = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "k int, v string, w string")
+    write_csv(rows, str(tmp_path / "t"))
+    for back in (read_csv_text(spark, str(tmp_path / "t")), read_csv_inferred(spark, str(tmp_path / "t"))):
+        assert {int(r.k): (r.v, r.w) for r in back.collect()} == {i: (t, t) for i, t in enumerate(texts)}
+
+
+def test_plain_csv_files_are_split(spark, tmp_path):
+    write_csv(spark.range(200_000).repartition(1), str(tmp_path / "t"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        assert partition_count(read_csv_inferred(spark, str(tmp_path / "t"), multi_line=False)) > 2
+        assert partition_count(read_csv_inferred(spark, str(tmp_path / "t"))) == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

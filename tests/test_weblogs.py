@@ -17,6 +17,7 @@ ORACLE = [
     (W.access_log_status_by_day, W.ACCESS_LOG_STATUS_BY_DAY_SQL),
     (W.access_log_top_requests, W.ACCESS_LOG_TOP_REQUESTS_SQL),
     (W.access_log_sessions, W.ACCESS_LOG_SESSIONS_SQL),
+    (W.access_log_purchase_funnel, W.ACCESS_LOG_PURCHASE_FUNNEL_SQL),
 ]
 
 # made-up log lines for the test, good and bad
@@ -108,3 +109,12 @@ def test_sessions_equal_single_pass_with_busy_key(spark):
     assert got == [("a", "2024-03-01 00:00:00", "2024-03-01 01:05:00", 7),
                    ("a", "2024-03-01 01:36:00", "2024-03-01 02:05:59", 3),
                    ("b", "2024-03-01 00:00:00", "2024-03-01 00:30:00", 2)]
+
+
+def test_funnel_steps_follow_each_other(spark):
+    visits = {"a": "cart view checkout cart checkout", "b": "checkout cart view", "c": "view view checkout", "d": "cart", "e": "view cart checkout cart"}
+    paths = {"view": "/products/7?x=1", "cart": "/cart?y", "checkout": "/checkout"}
+    rows = [(ip, f"2024-03-0{day} 10:00:00", paths[step]) for ip, steps in visits.items() for day, step in enumerate(steps.split(), 1)]
+    records = spark.createDataFrame([*rows, *rows, ("f", None, "/products/1"), ("a", "2024-03-01 11:00:00", "/products")], "ip string, ts string, request string")
+    got = W.purchase_funnel(records.withColumn("ts", records.ts.cast("timestamp_ntz"))).orderBy("day").collect()
+    assert [(r.day.day, r.visitors, r.carts, r.checkouts) for r in got] == [(1, 2, 1, 1), (2, 1, 1, 1), (3, 1, 0, 0)]

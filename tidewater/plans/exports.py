@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from tidewater.session import fresh_folder, run_folder, table
 from tidewater.sinks.catalog import bucketed_inner_join, create_database, save_bucketed_table
 from tidewater.sinks.files import write_json_partitioned
-from tidewater.sources.files import FLIGHT_FILE_DATE_FORMAT, FLIGHT_FILE_SCHEMA, read_csv_typed, read_json_typed
+from tidewater.sources.files import EXACT_TEXT, FLIGHT_FILE_DATE_FORMAT, FLIGHT_FILE_SCHEMA, read_csv_typed, read_json_typed
 
 FLIGHTS = "flight_times"
 ACTUALS = "flight_actuals"
 # The flight table's columns as stored, with the flight id first
 FLIGHT_TABLE_SCHEMA = "id BIGINT, " + FLIGHT_FILE_SCHEMA
-# CSV options that keep text byte for byte: no trimming, quotes doubled, line breaks inside quotes.
-# The last makes each file one reading task, so tables are written as many files.
-EXACT_CSV_OPTIONS = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Text may hold line breaks, which makes each file one reading task, so tables are written as many files
+EXACT_CSV_OPTIONS = EXACT_TEXT | {"multiLine": "true"}
 
 
 def export_partitioned_json(flights: DataFrame, path: str, keys: tuple[str, ...] = ("OP_CARRIER", "ORIGIN"),
@@ -100,7 +99,7 @@ def read_flight_files(spark: SparkSession, fmt: str, glob: str, multi_line: bool
     raise ValueError(f"unknown flight file format {fmt!r}")
 
 
-def read_same_flights(spark: SparkSession, globs: dict[str, str], multi_line: bool = False) -> DataFrame:
+def read_same_flights(spark: SparkSession, globs: dict[str, str], multi_line: bool = True) -> DataFrame:
     """The rows of flight-time files that exist in several formats; fails if any two differ.
 
     ``globs`` names the files of each format.  Row counts and sums of row hashes are

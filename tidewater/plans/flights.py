@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import clock_hour, wrapped_delay
@@ -428,3 +428,40 @@ SELECT OP_CARRIER, count(*) AS flights, avg(delay) AS avg_arr_delay, count(*) FI
        (count(*) FILTER (WHERE delay < 15))::DOUBLE / count(*) AS on_time_rate
 FROM d GROUP BY OP_CARRIER
 """
+
+
+# --- status history ------------------------------------------------------------------------
+
+def status_history(actuals: DataFrame) -> DataFrame:
+    """The versions of each flight's status, from when to when each held and how many reports gave it.
+
+    Reports in a row with equal values (NULL equals NULL) are one version; a status that
+    returns later is a new one.  Copies of a report are removed before the shuffle.
+    """
+    reports = actuals.groupBy("id", "reported_at").agg(*[F.max(c).alias(c) for c in REPORT_FIELDS])
+    in_time = Window.partitionBy("id").orderBy("reported_at")
+    status = F.struct(*REPORT_FIELDS)
+    changed = F.lag("reported_at").over(in_time).isNull() | ~F.lag(status).over(in_time).eqNullSafe(status)
+    versions = (reports.withColumn("_changed", changed.cast("int"))
+                .withColumn("version", F.sum("_changed").over(in_time).cast("int"))
+                .groupBy("id", "version").agg(F.min("reported_at").alias("valid_from"), *[F.max(c).alias(c) for c in REPORT_FIELDS],
+                                              F.count(F.lit(1)).alias("reports")))
+    next_from = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    return versions.select("id", "version", "valid_from", next_from.alias("valid_to"), *REPORT_FIELDS, "reports")
+
+
+def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status_history(table(spark, data_dir, ACTUALS))
+
+
+FLIGHT_STATUS_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM flight_actuals),
+c AS (SELECT *, lag(reported_at) OVER w IS NULL OR lag(DEP_TIME) OVER w IS DISTINCT FROM DEP_TIME OR lag(ARR_TIME) OVER w IS DISTINCT FROM ARR_TIME
+             OR lag(TAXI_IN) OVER w IS DISTINCT FROM TAXI_IN OR lag(CANCELLED) OVER w IS DISTINCT FROM CANCELLED AS changed
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY reported_at)),
+v AS (SELECT *, CAST(sum(CAST(changed AS INTEGER)) OVER (PARTITION BY id ORDER BY reported_at ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version FROM c)
+SELECT id, version, min(reported_at) AS valid_from, lead(min(reported_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+       any_value(DEP_TIME) AS DEP_TIME, any_value(ARR_TIME) AS ARR_TIME, any_value(TAXI_IN) AS TAXI_IN, any_value(CANCELLED) AS CANCELLED,
+       count(*) AS reports
+FROM v GROUP BY id, version
+"""

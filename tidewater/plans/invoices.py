@@ -36,9 +36,12 @@ def type_invoices(raw: DataFrame) -> DataFrame:
     return raw.withColumn("InvoiceDate", parse_invoice_date("InvoiceDate"))
 
 
-def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Invoice CSV files with a header, typed; bad fields become NULL."""
-    return type_invoices(read_csv_typed(spark, path, INVOICE_RAW_SCHEMA, mode="PERMISSIVE", multi_line=True))
+def read_invoice_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Invoice CSV files with a header, typed; bad fields become NULL.
+
+    Without line breaks in descriptions, ``multi_line=False`` lets several tasks share a file.
+    """
+    return type_invoices(read_csv_typed(spark, path, INVOICE_RAW_SCHEMA, mode="PERMISSIVE", multi_line=multi_line))
 
 
 def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,3 +399,34 @@ f AS (SELECT CustomerID, min(month) AS month FROM d GROUP BY CustomerID)
 SELECT f.month, count(DISTINCT f.CustomerID) AS new_customers, CAST(round(sum(d.v), 2) AS DOUBLE) AS first_month_value
 FROM f JOIN d ON f.CustomerID = d.CustomerID AND f.month = d.month GROUP BY f.month
 """
+
+
+def sales_subtotals(typed: DataFrame) -> DataFrame:
+    """Invoices, quantity and value per country and month, per country, and in all, in reading order.
+
+    Lines are first summed per invoice number, so the three levels and their distinct
+    counts work on invoices instead of lines.
+    """
+    per_invoice = (typed.groupBy("Country", F.trunc("InvoiceDate", "month").alias("month"), "InvoiceNo")
+                   .agg(F.sum("Quantity").cast("bigint").alias("quantity"), F.sum(line_value("UnitPrice", "Quantity")).alias("_value")))
+    country, month = F.col("Country"), F.col("month")
+    levels = per_invoice.groupingSets([[country, month], [country], []], country, month).agg(
+        (2 - F.grouping("Country") - F.grouping("month")).cast("int").alias("level"), F.count_distinct("InvoiceNo").alias("invoices"),
+        F.sum("quantity").alias("quantity"), money(F.sum("_value")).alias("value"))
+    return (levels.select("level", "Country", "month", "invoices", "quantity", "value")
+            .orderBy(F.asc_nulls_first("Country"), F.asc_nulls_first("month"), "level"))
+
+
+def invoice_sales_subtotals(spark: SparkSession, path: str) -> DataFrame:
+    """The sales report from invoice CSV files with a header."""
+    return sales_subtotals(read_invoice_csv(spark, path))
+
+
+INVOICE_SALES_SUBTOTALS_SQL = TYPED_INVOICES_CTE + """,
+m AS (SELECT Country, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, InvoiceNo, Quantity, cents * Quantity AS v FROM money)
+SELECT CAST(2 - grouping(Country) - grouping(month) AS INTEGER) AS level, Country, month, count(DISTINCT InvoiceNo) AS invoices,
+       CAST(sum(Quantity) AS BIGINT) AS quantity, CAST(round(sum(v), 2) AS DOUBLE) AS value
+FROM m GROUP BY GROUPING SETS ((Country, month), (Country), ())
+HAVING count(*) > 0
+ORDER BY Country NULLS FIRST, month NULLS FIRST, level
+"""

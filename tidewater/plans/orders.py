@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.running import running_sum
 from tidewater.session import table
 
 ORDER_LINES = "order_lines"
@@ -102,3 +103,33 @@ SELECT prod_id, count(*) AS lines, CAST(sum(qty) AS BIGINT) AS units,
        CAST(sum(unit_price::BIGINT * qty) AS BIGINT) AS revenue, count(DISTINCT order_id) AS orders
 FROM order_lines WHERE prod_id IS NOT NULL GROUP BY prod_id
 """
+
+
+def stock_allocation(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's stock given to orders in the order of their ids, as far as it lasts.
+
+    ``backordered`` is what an order must wait for.  Earlier orders count through a running
+    total that covers a popular product by several tasks.
+    """
+    stock = products.where("prod_id is not null").groupBy("prod_id").agg(F.greatest(F.sum("qty"), F.lit(0)).alias("_stock"))
+    ordered = (lines.where("prod_id is not null").join(stock.select("prod_id"), "prod_id", "left_semi")
+               .groupBy("order_id", "prod_id").agg(F.greatest(F.sum("qty"), F.lit(0)).cast("bigint").alias("ordered")))
+    so_far = running_sum(ordered, ["prod_id"], ["order_id"], F.col("ordered"), "_taken").join(stock, "prod_id")
+    left = F.greatest(F.col("_stock") - (F.col("_taken") - F.col("ordered")), F.lit(0))
+    return (so_far.withColumn("allocated", F.least("ordered", left).cast("bigint"))
+            .select("order_id", "prod_id", "ordered", "allocated", (F.col("ordered") - F.col("allocated")).alias("backordered")))
+
+
+def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_allocation(table(spark, data_dir, ORDER_LINES), table(spark, data_dir, PRODUCTS))
+
+
+ORDER_STOCK_ALLOCATION_SQL = """
+WITH s AS (SELECT prod_id, greatest(sum(qty), 0) AS stock FROM products GROUP BY prod_id),
+o AS (SELECT order_id, prod_id, greatest(sum(qty), 0) AS ordered, any_value(stock) AS stock
+      FROM order_lines JOIN s USING (prod_id) GROUP BY order_id, prod_id),
+a AS (SELECT *, coalesce(sum(ordered) OVER (PARTITION BY prod_id ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM o)
+SELECT order_id, prod_id, CAST(ordered AS BIGINT) AS ordered, CAST(least(ordered, greatest(stock - before, 0)) AS BIGINT) AS allocated,
+       CAST(ordered - least(ordered, greatest(stock - before, 0)) AS BIGINT) AS backordered
+FROM a
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import GENDER_DEFAULT, GENDER_RULES, recode, register_recoder
@@ -10,7 +10,7 @@ from tidewater.operators.dedupe import duplicates_with_copies
 from tidewater.operators.learning import cross_fitted_scores
 from tidewater.operators.sketches import group_quantiles
 from tidewater.session import table
-from tidewater.sources.files import read_csv_inferred, read_headerless
+from tidewater.sources.files import read_csv_inferred, read_csv_text, read_headerless
 
 SURVEY = "survey_responses"
 AGE_LIMIT = 40
@@ -38,9 +38,12 @@ def country_counts_sql(spark: SparkSession, survey: DataFrame, age_limit: int =
         args={"limit": age_limit}, survey=survey)
 
 
-def country_counts_from_csv(spark: SparkSession, path: str, age_limit: int = AGE_LIMIT) -> DataFrame:
-    """Under-limit respondents per country from survey CSV files with a header row."""
-    return country_counts(read_csv_inferred(spark, path), age_limit)
+def country_counts_from_csv(spark: SparkSession, path: str, age_limit: int = AGE_LIMIT, multi_line: bool = True) -> DataFrame:
+    """Under-limit respondents per country from survey CSV files with a header row.
+
+    Without line breaks in comments, ``multi_line=False`` lets several tasks share a file.
+    """
+    return country_counts(read_csv_inferred(spark, path, multi_line), age_limit)
 
 
 def survey_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +202,80 @@ def treatment_scores(survey: DataFrame, folds: int = 5) -> DataFrame:
 
 def survey_treatment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return treatment_scores(table(spark, data_dir, SURVEY))
+
+
+# --- answers question by question ----------------------------------------------------------
+
+QUESTIONS = (
+    "self_employed", "family_history", "treatment", "work_interfere", "no_employees", "remote_work", "tech_company",
+    "benefits", "care_options", "wellness_program", "seek_help", "anonymity", "leave", "mental_health_consequence",
+    "phys_health_consequence", "coworkers", "supervisor", "mental_health_interview", "phys_health_interview",
+    "mental_vs_physical", "obs_consequence",
+)
+
+
+def answer_distribution(survey: DataFrame) -> DataFrame:
+    """How many respondents gave each answer to each question, and their share.
+
+    All questions are turned into rows and counted in one pass; counts are combined
+    before the shuffle, so it carries one row per answer and task.
+    """
+    given = (survey.select(*QUESTIONS).unpivot([], list(QUESTIONS), "question", "answer")
+             .groupBy("question", "answer").agg(F.count(F.lit(1)).alias("respondents")))
+    return given.withColumn("share", F.col("respondents") / F.sum("respondents").over(Window.partitionBy("question")))
+
+
+def survey_answer_distribution(spark: SparkSession, path: str) -> DataFrame:
+    """The distribution of answers from survey CSV files, columns found by their names in the header."""
+    return answer_distribution(read_csv_text(spark, path, multi_line=True))
+
+
+SURVEY_ANSWER_DISTRIBUTION_SQL = f"""
+WITH u AS (UNPIVOT (SELECT {", ".join(QUESTIONS)} FROM survey_responses) ON {", ".join(QUESTIONS)} INTO NAME question VALUE answer)
+SELECT question, answer, count(*) AS respondents, count(*)::DOUBLE / (SELECT count(*) FROM survey_responses) AS share
+FROM u GROUP BY question, answer
+"""
+
+
+def associations(survey: DataFrame, outcome: str = "treatment") -> DataFrame:
+    """Chi-square, degrees of freedom and Cramer's V between each question's answers and ``outcome``.
+
+    One pass counts the cells of all questions' tables.  Cells that nobody falls into
+    have no row; together they add what the expected counts of the others leave of n.
+    """
+    asked = [q for q in QUESTIONS if q != outcome]
+    cells = (survey.select(outcome, *asked).unpivot([outcome], asked, "question", "answer")
+             .groupBy("question", "answer", outcome).agg(F.count(F.lit(1)).alias("_cell")))
+
+    def total(*by: str) -> F.Column:
+        return F.sum("_cell").over(Window.partitionBy("question", *by))
+    expected = cells.withColumn("_n", total()).withColumn("_expected", total("answer") * total(outcome) / F.col("_n"))
+    sums = expected.groupBy("question").agg(
+        F.sum((F.col("_cell") - F.col("_expected")) ** 2 / F.col("_expected")).alias("_seen"), F.sum("_expected").alias("_all"),
+        F.max("_n").alias("_n"), F.count(F.lit(1)).alias("_cells"),
+        F.count_distinct(F.struct("answer")).cast("int").alias("_r"), F.count_distinct(F.struct(outcome)).cast("int").alias("_c"))
+    empty = F.when(F.col("_cells") < F.col("_r") * F.col("_c"), F.col("_n") - F.col("_all")).otherwise(0.0)
+    smaller = F.least("_r", "_c") - 1
+    return (sums.withColumn("chi_square", F.col("_seen") + empty).withColumn("degrees", (F.col("_r") - 1) * (F.col("_c") - 1))
+            .select("question", "chi_square", "degrees", F.when(F.col("degrees") > 0, F.sqrt(F.col("chi_square") / (F.col("_n") * smaller)))
+                    .alias("cramers_v")))
+
+
+def survey_treatment_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each question's answers go together with having sought treatment."""
+    return associations(table(spark, data_dir, SURVEY))
+
+
+_ASKED = ", ".join(q for q in QUESTIONS if q != "treatment")
+SURVEY_TREATMENT_ASSOCIATIONS_SQL = f"""
+WITH u AS (UNPIVOT (SELECT treatment, {_ASKED} FROM survey_responses) ON {_ASKED} INTO NAME question VALUE answer),
+a AS (SELECT question, answer, count(*) AS na FROM u GROUP BY ALL),
+t AS (SELECT question, treatment, count(*) AS nt, sum(count(*)) OVER (PARTITION BY question) AS n FROM u GROUP BY question, treatment),
+c AS (SELECT question, answer, treatment, count(*) AS o FROM u GROUP BY ALL),
+e AS (SELECT a.question, a.answer, t.treatment, coalesce(o, 0) AS o, na * nt / n::DOUBLE AS e, n
+      FROM a JOIN t USING (question) LEFT JOIN c ON c.question = a.question AND c.answer = a.answer AND c.treatment = t.treatment),
+s AS (SELECT question, sum((o - e) * (o - e) / e) AS x, count(DISTINCT answer) AS r, count(DISTINCT treatment) AS c, any_value(n) AS n FROM e GROUP BY 1)
+SELECT question, x AS chi_square, CAST((r - 1) * (c - 1) AS INTEGER) AS degrees,
+       CASE WHEN (r - 1) * (c - 1) > 0 THEN sqrt(x / (n * (least(r, c) - 1))) END AS cramers_v
+FROM s
+"""

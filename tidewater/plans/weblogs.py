@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import floor_ntz
 from tidewater.functions.weblog import field_of, is_good_line, log_time_utc, referrer_site, split_fields
+from tidewater.operators.intervals import funnel
 from tidewater.operators.ranking import top_k
 from tidewater.operators.sessions import sessionize
 from tidewater.operators.sketches import group_distinct_estimate, heavy_hitters
@@ -235,3 +236,44 @@ SELECT CAST(ts AS DATE) AS day, count(*) AS requests,
        (count(*) FILTER (WHERE regexp_matches(agent, '(?i)(bot|crawl|spider)')))::DOUBLE / count(*) AS crawler_share
 FROM r GROUP BY 1
 """
+
+
+def purchase_funnel(records: DataFrame) -> DataFrame:
+    """Per day of their first product view: visitors, those who then opened the cart, and those who went on to check out."""
+    requests = records.where("ts is not null").select("ip", "ts", F.substring_index("request", "?", 1).alias("path"))
+    steps = funnel(requests, "ip", "ts", [("view", F.col("path").startswith("/products/")), ("cart", F.col("path") == "/cart"),
+                                          ("checkout", F.col("path") == "/checkout")])
+    return steps.groupBy(F.to_date("view").alias("day")).agg(
+        F.count(F.lit(1)).alias("visitors"), F.count("cart").alias("carts"), F.count("checkout").alias("checkouts"))
+
+
+def access_log_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_funnel(full_log_records(table(spark, data_dir, ACCESS_LOG)))
+
+
+ACCESS_LOG_PURCHASE_FUNNEL_SQL = FULL_RECORDS_CTE + """,
+t AS (SELECT ip, ts, split_part(request, '?', 1) AS path FROM r WHERE ts IS NOT NULL),
+v AS (SELECT ip, min(ts) AS view FROM t WHERE starts_with(path, '/products/') GROUP BY ip),
+c AS (SELECT v.ip, view, min(ts) AS cart FROM v LEFT JOIN t ON t.ip = v.ip AND path = '/cart' AND ts >= view GROUP BY ALL),
+o AS (SELECT c.ip, view, cart, min(ts) AS checkout FROM c LEFT JOIN t ON t.ip = c.ip AND path = '/checkout' AND ts >= cart GROUP BY ALL)
+SELECT CAST(view AS DATE) AS day, count(*) AS visitors, count(cart) AS carts, count(checkout) AS checkouts FROM o GROUP BY 1
+"""
+
+
+def broken_links(records: DataFrame) -> DataFrame:
+    """Referring pages and the missing paths they lead to, with requests and distinct clients."""
+    missing = records.where((F.col("status") == 404) & (F.col("referrer") != "-"))
+    return (missing.groupBy("referrer", F.substring_index("request", "?", 1).alias("path"))
+            .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("clients")))
+
+
+def access_log_broken_links(spark: SparkSession, path: str) -> DataFrame:
+    """Broken links from log text files, bad lines left out."""
+    return broken_links(full_log_records(read_lines(spark, path)))
+
+
+ACCESS_LOG_BROKEN_LINKS_SQL = FULL_RECORDS_CTE.replace(
+    "FROM access_log", "FROM (SELECT unnest(regexp_split_to_array(value, '\\r\\n|\\r|\\n')) AS value FROM access_log)") + """
+SELECT referrer, split_part(request, '?', 1) AS path, count(*) AS hits, count(DISTINCT ip) AS clients
+FROM r WHERE status = 404 AND referrer <> '-' GROUP BY 1, 2
+"""

@@ -22,6 +22,10 @@ FLIGHT_FILE_SCHEMA = (
 # Dates in flight files are written month/day/year
 FLIGHT_FILE_DATE_FORMAT = "M/d/yyyy"
 
+# CSV options that keep text byte for byte: quotes doubled, no trimming.  Spark reads a field equal to nullValue
+# as NULL, a quoted empty one included if that is "", so it is a control character here.
+EXACT_TEXT = {"escape": '"', "nullValue": "\x00", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # The raw invoice columns, the date still as text
 INVOICE_RAW_SCHEMA = (
     "InvoiceNo STRING, StockCode STRING, Description STRING, Quantity INT, "
@@ -29,9 +33,18 @@ INVOICE_RAW_SCHEMA = (
 )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header row and inferred column types (one extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV with a header row and inferred column types (one extra pass).
+
+    Fields may hold line breaks, for which each file is read by one task.  Files without
+    them are split over several tasks with ``multi_line=False``.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, multiLine=multi_line, **EXACT_TEXT)
+
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV with a header row, every column as text (see ``read_csv_inferred``)."""
+    return spark.read.csv(path, header=True, multiLine=multi_line, **EXACT_TEXT)
 
 
 def _with_every_field(df: DataFrame) -> DataFrame:
@@ -48,12 +61,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str | StructType, *,
     """CSV under a declared schema.
 
     ``mode="FAILFAST"`` fails on a record with a field not of its type;
-    ``"PERMISSIVE"`` turns such fields into NULL.  Outer spaces are kept and
-    quotes inside quoted fields are doubled, as standard CSV writes them.
+    ``"PERMISSIVE"`` turns such fields into NULL.  Text stays byte for byte: an empty
+    field is NULL, a quoted empty one is empty text.  Fields with line breaks need
+    ``multi_line``, and then each file is read by one task.
     """
     reader = (spark.read.schema(schema).option("header", header).option("mode", mode)
-              .option("escape", '"').option("multiLine", multi_line)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("multiLine", multi_line).options(**EXACT_TEXT))
     if date_format:
         reader = reader.option("dateFormat", date_format)
     return _with_every_field(reader.csv(path)) if mode == "FAILFAST" else reader.csv(path)
@@ -96,9 +109,7 @@ def read_headerless(spark: SparkSession, path: str, fields: Mapping[str, tuple[i
     ``fields`` maps an output name to (position, Spark type).  Quotes are
     honoured; a field that is not of its type becomes NULL.
     """
-    raw = (spark.read.option("header", False).option("escape", '"').option("multiLine", multi_line)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+    raw = spark.read.option("header", False).option("multiLine", multi_line).options(**EXACT_TEXT).csv(path)
     cols = []
     for name, (pos, typ) in fields.items():
         c = F.col(f"_c{pos - 1}")
