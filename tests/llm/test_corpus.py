@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,3 +247,26 @@ def test_template_needs_as_many_pages_on_a_large_site(spark):
     rows = [(i, f"http://site.example/{i}", f"<div>Story {i}</div>" + "<div>Join us</div>" * (i < 6)) for i in range(700)]
     found = html_text.page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(700)}
+
+
+STORY = "A long story that people came for, told in full."
+
+
+@pytest.mark.parametrize("page", [
+    f"<form id=aspnet><div>{STORY}</div><div class=footer>Imprint</div></form>",
+    f"<div class='wrapper has-sidebar'><div>{STORY}</div><div class='sidebar'>More</div></div>",
+    f"<div class='header'>Our site</div><p>{STORY}</p><div id=site-footer>Imprint</div><div role=navigation>Home</div>",
+    f"<article><section class='market-share'>{STORY}</section><div class='share-buttons'>Post it</div></article>"])
+def test_only_whole_names_of_parts_are_skipped(page):
+    assert html_text.main_text(page, set()) == STORY
+
+
+def test_deep_pages_take_little_time():
+    assert html_text.main_text("<div>" * 20_000 + "Story" + "</span></p>" * 20_000, set()) == "Story"
+
+
+def test_odd_numbers_and_texts_without_spaces_are_searched():
+    text = "0" * 5000 + "1.2.3.4 " + "漢字" * 50_000 + " a@b.example"
+    field = personal_data.Field({}, np.log(np.full(5, 0.2)), np.zeros((5, 5)), np.zeros((5, 5)))
+    base, more = personal_data.find_personal_data(text, field)
+    assert [(k, text[a:b][-9:]) for k, a, b in base] == [("email", "b.example"), ("ip", "01.2.3.4"[-9:].rjust(9, "0"))] and not more

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,9 +21,13 @@ LEAST_PAGES = 5
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>"""
                    r"""|</?[a-zA-Z!?][^>]*+(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|menu|"
-    r"nav\w*|breadcrumbs?|sidebar|footer|comments?|disqus|share|social|related)(?:[^a-z]|$)", re.I)
+#: Words that name parts beside the text, and words that may stand with them in a name without changing its sense.
+BESIDE = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice
+popup modal newsletter subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar footer comment comments disqus share sharing
+social related contentinfo complementary""".split())
+HEADERS = {"header", "masthead"}
+NEUTRAL = set("""site page main top bottom left right global primary secondary box bar block list item items wrap wrapper container inner
+outer section area widget links buttons icons form text content post""".split())
 #: Their content is not markup; it ends at the closing tag only.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -29,6 +35,7 @@ BOILERPLATE = RAW | {"head", "nav", "footer", "aside", "form", "button", "select
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "td", "th", "tr", "figcaption"}
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "header", "ul", "ol", "dl", "table", "tbody", "thead",
               "tfoot", "figure", "address", "fieldset", "details", "hgroup", *(BOILERPLATE - RAW)}
+ARTICLES = {"article", "main"}
 BLOCKS = PARAGRAPHS | CONTAINERS | {"hr"}
 
 
@@ -47,12 +54,14 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements of a page and its text blocks, each with the number of its element.
 
     Forms and elements named like menus or adverts are skipped, unless they are or
-    enclose an article: then the name or form concerns the page, not a part of it.
+    enclose an article: then the name or form concerns the page, not a part of it.  So
+    does a form with most of the text of a page without articles.
     White space inside a block becomes one space, references are decoded, and
     markup that is never closed or cut off ends where its parent or the page ends.
     """
     elements, blocks, stack, text = [Element("", -1, False, 0)], [], [0], []
     named: set[int] = set()
+    articles, tags = 0, Counter()
 
     def close_block() -> None:
         if content := " ".join(html.unescape("".join(text)).split()):
@@ -61,8 +70,12 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
     def close(depth: int) -> None:
         close_block()
+        nonlocal articles
         while len(stack) > depth:
-            elements[stack.pop()].last = len(blocks)
+            element = elements[stack.pop()]
+            element.last = len(blocks)
+            tags[element.tag] -= 1
+            articles -= element.tag in ARTICLES
 
     at, end = 0, len(page)
     while at < end:
@@ -78,27 +91,43 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             finish = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = finish.end() if finish else end
         elif tag in BLOCKS and token["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), 0)
+            depth = next(i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag) if tags[tag] else 0
             close(depth) if depth else close_block()
         elif tag in BLOCKS:
             close(len(stack) - (elements[stack[-1]].tag in PARAGRAPHS and tag not in ("td", "th", "p") or elements[stack[-1]].tag == "p"))
-            names = " ".join(NAMED.findall(token["attributes"] or ""))
-            inside = any(elements[i].tag in ("article", "main") for i in stack)
-            if tag == "form" or tag not in ("html", "body", "main") and BOILERPLATE_NAME.search(names):
+            if tag == "form" or tag not in ("html", "body", "main") and _beside(token["attributes"] or "", articles > 0):
                 named.add(len(elements))
-            skipped = tag in BOILERPLATE - {"form"} or tag == "header" and not inside
+            skipped = tag in BOILERPLATE - {"form"} or tag == "header" and not articles
             elements.append(Element(tag, stack[-1], skipped, len(blocks)))
             if tag not in VOID:
                 stack.append(len(elements) - 1)
+                tags[tag] += 1
+                articles += tag in ARTICLES
             else:
                 elements[-1].last = len(blocks)
     close(0)
-    around = _around_articles(elements)
+    around = _around_articles(elements) or _page_forms(elements, blocks)
     for i, e in enumerate(elements[1:], 1):
         e.skipped = e.skipped or elements[e.parent].skipped or i in named and i not in around
     return elements, blocks
 
 
+def _beside(attributes: str, in_article: bool) -> bool:
+    """Whether a whole class, id or role says that the element isn't part of the text."""
+    for name in " ".join(NAMED.findall(attributes)).replace('"', " ").replace("'", " ").lower().split():
+        words = set(re.findall("[a-z]+", name))
+        own = words & (BESIDE if in_article else BESIDE | HEADERS)
+        if own and words - own <= NEUTRAL:
+            return True
+    return False
+
+
+def _page_forms(elements: list[Element], blocks: list[tuple[int, str]]) -> set[int]:
+    """The forms that each hold more than three quarters of the page's text."""
+    upto = [0, *accumulate(len(t) for _, t in blocks)]
+    return {i for i, e in enumerate(elements) if e.tag == "form" and 4 * (upto[e.last] - upto[e.first]) > 3 * upto[-1]}
+
+
 def _around_articles(elements: list[Element]) -> set[int]:
     """Articles and what encloses them; an article within another one, such as a comment, is a part of that."""
     within, around = [False] * len(elements), set()

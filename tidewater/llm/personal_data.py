@@ -17,18 +17,18 @@ from tidewater.llm.rows import saved
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 #: A match starts at the start of a run of digits: a later start would have to end the same way.
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
+#: A match starts after white space only, so that time grows with the text where nothing has a digit.
+TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 RUNS = re.compile(r"[0-9]+|[^\W\d_]+")
 EDGES = " \t\n,;:.!?\"'<>[]{}"
 MOST_SHAPES = 50_000
 LEAST_SEEN = 5
 CERTAIN = 0.9
-SWEEPS = 10
+SETTLED = 1e-3
 
 
 def luhn(digits: str) -> bool:
@@ -38,7 +38,7 @@ def luhn(digits: str) -> bool:
 
 def valid(kind: str, match: str) -> bool:
     digits = re.sub("[^0-9]", "", match)
-    return {"email": lambda: True, "ip": lambda: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.split(".")),
+    return {"email": lambda: True, "ip": lambda: all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in match.split(".")),
             "card": lambda: 13 <= len(digits) <= 19 and luhn(digits), "phone": lambda: 9 <= len(digits) <= 15}[kind]()
 
 
@@ -136,7 +136,10 @@ class Field:
         return cls({s: np.log((c + share) / (c.sum() + 1)) for s, c in shapes.items()}, np.log(share), log["next"], log["again"])
 
     def beliefs(self, tokens: Tokens) -> np.ndarray:
-        """Label chances of every token after loopy message passing over neighbour and skip edges."""
+        """Label chances of every token after loopy message passing over neighbour and skip edges.
+
+        Messages move by ever smaller steps until they settle.
+        """
         own = np.array([self.shapes.get(s, self.other) for s in tokens.shapes])
         known = tokens.labels > 0
         own[known] = -50.0
@@ -149,9 +152,11 @@ class Field:
         link = np.concatenate([link, link.transpose(0, 2, 1)])
         back = np.r_[np.arange(len(source)) + len(source), np.arange(len(source))]
         message, total = np.zeros((len(start), len(LABELS))), own
-        for _ in range(SWEEPS if len(start) else 0):
+        step, change = 0.5, np.inf
+        while len(start) and step * change > SETTLED:
             sent = np.logaddexp.reduce((total[start] - message[back])[:, :, None] + link, axis=1)
-            message = 0.5 * message + 0.5 * (sent - sent.max(axis=1, keepdims=True))
+            moved = sent - sent.max(axis=1, keepdims=True) - message
+            message, change, step = message + step * moved, np.abs(moved).max(), 0.95 * step
             total = own.copy()
             np.add.at(total, end, message)
         chance = np.exp(total - total.max(axis=1, keepdims=True))
