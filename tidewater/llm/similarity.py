@@ -18,6 +18,11 @@ from tidewater.operators.graph import connected_components
 COMMON = np.uint64(1 << 63)
 COUNTED_AT_ONCE = 3_000_000
 LEAST_COUNT = 2
+#: N-grams of a set that is sent whole to be ordered.
+SHORT = 200
+#: A sketch of each set: one bit for each of 512 classes of n-grams, set if the set has an odd number of them.
+ODD = [f"odd{i}" for i in range(8)]
+OF_SET = ("id", "n", "before", "component", *ODD)
 COMMON_SHARE = 10_000
 FILTER_WORDS = 1 << 17
 #: Bytes kept of each hash when whole sets are compared; two sets of 10,000 falsely share one in 0.02% of cases.
@@ -106,25 +111,65 @@ def common_grams(described: DataFrame, rows: int) -> np.ndarray:
     return np.sort(counted.toPandas()["grams"].to_numpy(np.int64).astype(np.uint64))
 
 
-def _prefixes(common: Broadcast, width: int, percent: int):
-    """First n-grams of each ordered set: sets that are similar enough share at least one.
+def _odd_classes(grams: np.ndarray) -> np.ndarray:
+    odd = np.bincount((grams >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
-    Of equal sets in one Arrow batch, the first stands for all.
+
+def _small(percent: int) -> int:
+    """Hashes below this one make up twice as many n-grams of a set as it may have foreign to a linked one."""
+    return min(1 << 63, (1 << 63) * (100 - percent) // 50)
+
+
+def _samples(common: Broadcast, width: int, percent: int):
+    """N-grams of each set that may come into its prefix: all of a short set, and the small hashes of a long one.
+
+    ``held`` counts the small ones.  In the rare case that they are no more than a linked set may
+    lack, the set is ``open``: it gives all its n-grams, and none is cut off.  Of equal sets
+    in one Arrow batch, the first stands for all.
     """
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, heads, seen = [], [], [], set()
+            rows, grams, seen = [], [], set()
             for _, words in word_slices(batch["_text"]):
                 for own in _sets(words, width):
                     if (n := len(own)) and (name := _set_id(own)) not in seen:
                         seen.add(name)
-                        ids.append(name)
-                        sizes.append(n)
-                        heads.append(_ordered(own, common.value)[:n + (-percent * n // 100) + 1].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(heads, pa.list_(pa.int64()))],
-                ["id", "n", "grams"])
-    return prefixes
+                        held = int(np.searchsorted(own, np.uint64(_small(percent))))
+                        unsure = 100 * n >= percent * SHORT and held <= (100 - percent) * n // 100
+                        rows.append((name, n, held, int(unsure), *_odd_classes(own)))
+                        grams.append(_ordered(own if unsure or n <= SHORT else own[:held], common.value).view(np.int64))
+            columns = np.array(rows, np.int64).reshape(-1, 4 + len(ODD)).T
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(grams, pa.list_(pa.int64()))],
+                                             ["id", "n", "held", "open", *ODD, "grams"])
+    return samples
+
+
+def prefix_entries(samples: DataFrame, percent: int) -> DataFrame:
+    """The first n-grams of every set, ``gram, id, n, before``, rarest first: sets that are similar enough share at least one.
+
+    Short sets are ordered as a whole, long ones by their small hashes, and those that may be
+    linked with either both ways.  N-grams of a single set link nothing, so only their number
+    matters: they take the first places.  Few others fit in, except for near copies.
+    ``before`` counts the n-grams ahead of this one in its order, the least if it has two.
+    """
+    entries = samples.select("id", F.explode("grams").alias("gram"))
+    own = Window.partitionBy("gram")
+    rare = (entries.where("gram >= 0").select("gram", "id", F.count(F.lit(1)).over(own).alias("_df"), F.min("id").over(own).alias("_a"),
+                                              F.max("id").over(own).alias("_b")).where("_a < _b").drop("_a", "_b"))
+    common = entries.where("gram < 0")
+    shared = rare.unionByName(common.join(common.groupBy("gram").agg(F.count(F.lit(1)).alias("_df")), "gram"))
+    sizes = samples.groupBy("id").agg(*[F.max(c).alias(c) for c in ("n", "held", "open")])
+    shared = shared.withColumn("_small", F.col("gram").bitwiseAND((1 << 63) - 1) < F.lit(min(_small(percent), (1 << 63) - 1)))
+
+    for name, by in (("_all", ()), ("_held", ("_small",))):
+        order = F.dense_rank().over(Window.partitionBy("id", *by).orderBy(F.col("gram") < 0, "_df", "gram"))
+        shared = shared.withColumn(name, order).withColumn(name, F.col(name) - 1 - F.max(name).over(Window.partitionBy("id", *by)))
+    most = F.floor((100 - percent) * F.col("n") / 100)
+    whole, held = F.col("n") + F.col("_all"), F.col("held") + F.col("_held")
+    places = [F.when(F.col("open") == 1, 0), F.when((F.col("n") <= SHORT) & (whole <= most), whole),
+              F.when(F.col("_small") & (100 * F.col("n") >= percent * SHORT) & (held <= most), held)]
+    return (shared.join(sizes, "id").select("gram", "id", "n", F.least(*places).alias("before")).where("before is not null").distinct())
 
 
 def _place_bits(file: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,18 +266,25 @@ def verified(pairs: DataFrame, firsts: DataFrame, rows: DataFrame, common: Broad
             .mapInArrow(_walk(percent), "src bigint, dst bigint"))
 
 
+def _alike_in_size(a: str, b: str, percent: int):
+    return percent * F.greatest(a, b) <= 100 * F.least(a, b)
+
+
 def _may_link(a: str, b: str, percent: int):
-    """From their first common n-gram on, both sets are still long enough for the n-grams they must share.
+    """Sizes are alike, and the sets aren't sure to differ in more n-grams than linked ones may.
 
-    The first common one has only foreign n-grams before it, so what follows in
-    the shorter rest bounds the overlap.  Later common ones may fail this.
+    If this is the first one that they have in common, those before it are all
+    different; later common ones may fail this.  And each class of which one set has an odd
+    number and the other an even one holds a difference.
     """
-    rest = F.least(F.col(f"n_{a}") - F.col(f"at_{a}"), F.col(f"n_{b}") - F.col(f"at_{b}"))
-    return (100 + percent) * rest >= percent * (F.col(f"n_{a}") + F.col(f"n_{b}"))
+    classes = sum(F.bit_count(F.col(f"{c}_{a}").bitwiseXOR(F.col(f"{c}_{b}"))) for c in ODD)
+    differ = F.greatest(F.col(f"before_{a}") + F.col(f"before_{b}"), classes)
+    return (_alike_in_size(f"n_{a}", f"n_{b}", percent)
+            & ((100 + percent) * differ <= (100 - percent) * (F.col(f"n_{a}") + F.col(f"n_{b}"))))
 
 
 def _side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "at", "component")])
+    return entries.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in OF_SET])
 
 
 def _spread(entries: DataFrame, column: str) -> DataFrame:
@@ -260,7 +312,7 @@ def _with_first_lead(entries: DataFrame, percent: int) -> DataFrame:
     less than half of their prefix are left to the last comparison, which knows
     all that two prefixes share.
     """
-    return (entries.where("id <> lead").where(percent * F.greatest("n", "lead_n") <= 100 * F.least("n", "lead_n"))
+    return (entries.where("id <> lead").where(_alike_in_size("n", "lead_n", percent))
             .groupBy("lead", "id", "n").agg(F.count(F.lit(1)).alias("_met"))
             .where(200 * F.col("_met") >= (100 - percent) * F.col("n")).select("lead", "id"))
 
@@ -272,26 +324,34 @@ def _with_drawn_leads(entries: DataFrame, percent: int) -> DataFrame:
     enough to the first lead meets many other members here.
     """
     draw = F.xxhash64("id", "gram")
-    leads = (entries.groupBy("gram", F.pmod(draw, F.lit(16))).agg(F.min_by(F.struct("id", "n", "at", "component"), draw).alias("_lead"))
-             .select("gram", *[F.col(f"_lead.{c}").alias(f"{c}_a") for c in ("id", "n", "at", "component")]))
+    leads = (entries.groupBy("gram", F.pmod(draw, F.lit(16))).agg(F.min_by(F.struct(*OF_SET), draw).alias("_lead"))
+             .select("gram", *[F.col(f"_lead.{c}").alias(f"{c}_a") for c in OF_SET]))
     return (_side(entries, "b").join(leads, "gram").where("component_a <> component_b").where(_may_link("a", "b", percent))
             .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")).distinct())
 
 
 def _with_each_other(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different groups whose prefixes have so much in common that the rest can make up what is missing.
-
-    Every n-gram that two prefixes share is one row of the join, so counting rows
-    gives their overlap.  After the last one, the sets can share no more than the
-    shorter rest holds, nor more than lies behind the prefix that ends first.
-    """
-    rest = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    behind = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
+    """Pairs in different groups that share an n-gram of their prefixes early enough."""
     return (_side(entries, "a").join(_side(entries, "b"), "gram").where("component_a < component_b")
-            .where((100 + percent) * (F.least("at_a", "at_b") + rest) >= percent * (F.col("n_a") + F.col("n_b")))
-            .groupBy("id_a", "n_a", "id_b", "n_b").agg(F.count(F.lit(1)).alias("_both"), F.min(rest).alias("_rest"))
-            .where((100 + percent) * (F.col("_both") + F.least(F.col("_rest") - 1, behind)) >= percent * (F.col("n_a") + F.col("n_b")))
-            .select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")))
+            .where(_may_link("a", "b", percent)).select(F.col("id_a").alias("lead"), F.col("id_b").alias("id")).distinct())
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups joined by new links; only the groups that these touch are looked at, whatever their sizes."""
+    of = groups.select("node", "component")
+    ends = (links.join(of.toDF("src", "_a"), "src").join(of.toDF("dst", "_b"), "dst").where("_a <> _b")
+            .select(F.col("_a").alias("src"), F.col("_b").alias("dst")).distinct())
+    ends = saved(ends, "similar-merges")
+    new = connected_components(ends.select(F.explode(F.array("src", "dst")).alias("node")), ends).toDF("component", "_new")
+    return saved(groups.join(new, "component", "left").select("node", F.coalesce("_new", "component").alias("component")), "similar-components")
+
+
+def _once(entries: DataFrame) -> DataFrame:
+    """Entries of one n-gram for all that are shared by the same sets, as the many of a repeated passage are."""
+    members = F.struct(F.count(F.lit(1)), *[F.bit_xor(F.xxhash64(F.lit(i), "id")) for i in (0, 1)])
+    first = entries.groupBy("gram").agg(members.alias("_of")).withColumn("_first", F.min("gram").over(Window.partitionBy("_of")))
+    return (entries.join(first.select("gram", "_first"), "gram").groupBy(F.col("_first").alias("gram"), "id", "n", "component")
+            .agg(F.min("before").alias("before")))
 
 
 def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -303,8 +363,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     """Group documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
 
     Documents with equal sets stand behind one set id.  In a global order with
-    common n-grams last, two linked sets share one of their first
-    ``n - ceil(percent * n) + 1`` n-grams.  Of the sets that share one, all are
+    the rarest n-grams first, two linked sets share one of their first n-grams, one more than
+    a linked set may lack.  Of the sets that share one, all are
     first compared with one lead, then with a few drawn ones; what this links need not be
     compared again, so a group of thousands of near copies costs thousands of
     comparisons, not millions.  Then every pair that shares an n-gram and is still
@@ -322,11 +382,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
         "grams array<bigint>, counts array<bigint>")), "similar-sets")
     context = docs.sparkSession.sparkContext
     common = context.broadcast(common_grams(described, described.count()))
-    prefixes = saved(rows.select("_text").mapInArrow(_prefixes(common, width, percent), "id bigint, n bigint, grams array<bigint>"),
-                     "similar-prefixes")
-    entries = prefixes.select("id", "n", F.posexplode("grams").alias("at", "gram"))
-    entries = saved(_spread(entries, "id"), "similar-entries")
+    samples = saved(rows.select("_text").mapInArrow(_samples(common, width, percent), (
+        ", ".join(f"{c} bigint" for c in ("id", "n", "held", "open", *ODD)) + ", grams array<bigint>")), "similar-samples")
+    entries = saved(_spread(prefix_entries(samples, percent), "id"), "similar-entries")
 
+    sketches = samples.groupBy("id").agg(*[F.max(c).alias(c) for c in ODD])
     firsts = (described.groupBy("id").agg(F.min(F.struct(FILE_ID, ROW_ID)).alias("_first"))
               .select("id", F.col(f"_first.{FILE_ID}").alias("_f"), F.col(f"_first.{ROW_ID}").alias("_r")))
     nodes = entries.select(F.col("id").alias("node")).distinct()
@@ -334,12 +394,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     def links_among(pairs: DataFrame) -> DataFrame:
         return saved(verified(saved(pairs, "similar-pairs"), firsts, rows, common, width, percent), "similar-links")
 
-    links = links_among(_with_first_lead(entries, percent))
-    groups = saved(connected_components(nodes, links), "similar-components")
-    links = links.unionByName(links_among(_with_drawn_leads(saved(_placed(entries.where("gram < 0"), groups), "similar-common"), percent)))
-    groups = saved(connected_components(nodes, links), "similar-components")
-    links = links.unionByName(links_among(_with_each_other(saved(_spread(_placed(entries, groups), "component"), "similar-open"), percent)))
-    groups = saved(connected_components(nodes, links), "similar-components")
+    groups = saved(connected_components(nodes, links_among(_with_first_lead(entries, percent))), "similar-components")
+    groups = _merged(groups, links_among(_with_drawn_leads(saved(_placed(entries.where("gram < 0"), groups).join(sketches, "id"), "similar-common"), percent)))
+    groups = _merged(groups, links_among(_with_each_other(saved(_once(_spread(_placed(entries, groups), "component")).join(sketches, "id"), "similar-open"), percent)))
     return (described.join(groups, described["id"] == groups["node"], "left")
             .select(FILE_ID, ROW_ID, "doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.coalesce("component", "id")).alias("component")))
