@@ -84,3 +84,29 @@ def test_stock_is_served_in_order_of_ids(spark):
                              spark.createDataFrame(stock, "prod_id string, qty int"))
     assert sorted(map(tuple, got.collect())) == [("o1", "a", 5, 5, 0), ("o10", "a", 9, 7, 2), ("o2", "a", 4, 0, 4), ("o3", "a", 0, 0, 0),
                                                  ("o3", "b", 1, 0, 1)]
+
+
+def test_one_row_per_key_keeps_whole_rows_without_sorting(spark, odd_dir):
+    products = table(spark, odd_dir, O.PRODUCTS)
+    once = O.product_catalog_once(spark, odd_dir)
+    assert "Sort" not in once._jdf.queryExecution().executedPlan().toString()
+    rows = once.collect()
+    assert len({r.prod_id for r in rows}) == len(rows) == products.select("prod_id").distinct().count() < products.count()
+    assert {tuple(r) for r in rows} <= {tuple(r) for r in products.collect()}
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_order_documents_hold_every_line_once(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    catalog = {}
+    for p in table(spark, data_dir, O.PRODUCTS).collect():
+        catalog[p.prod_id] = min(catalog.get(p.prod_id, (1, "")), (-p.list_price, p.prod_name))
+    want = {}
+    for r in table(spark, data_dir, O.ORDER_LINES).collect():
+        price, name = catalog.get(r.prod_id, (None, None))
+        want.setdefault(r.order_id, []).append((r.prod_id, name, None if price is None else -price, r.unit_price, r.qty))
+    documents = O.order_documents(spark, data_dir)
+    assert [t for _, t in documents.dtypes] == ["string", "array<struct<prod_id:string,prod_name:string,list_price:int,unit_price:int,qty:int>>", "bigint"]
+    got = {r.order_id: (list(map(tuple, r.lines)), r.total) for r in documents.collect()}
+    assert got == {o: (sorted(lines, key=lambda x: (x[0] is not None, x[0] or "", x[3], x[4])), sum(x[3] * x[4] for x in lines))
+                   for o, lines in want.items()}

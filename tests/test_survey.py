@@ -12,6 +12,7 @@ ORACLE = [
     (S.survey_treatment_rate_by_country, S.SURVEY_TREATMENT_RATE_BY_COUNTRY_SQL),
     (S.survey_duplicate_submissions, S.SURVEY_DUPLICATE_SUBMISSIONS_SQL),
     (S.survey_treatment_associations, S.SURVEY_TREATMENT_ASSOCIATIONS_SQL),
+    (S.survey_public_release, S.SURVEY_PUBLIC_RELEASE_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ ORACLE = [
     (W.access_log_top_requests, W.ACCESS_LOG_TOP_REQUESTS_SQL),
     (W.access_log_sessions, W.ACCESS_LOG_SESSIONS_SQL),
     (W.access_log_purchase_funnel, W.ACCESS_LOG_PURCHASE_FUNNEL_SQL),
+    (W.access_log_concurrent_sessions, W.ACCESS_LOG_CONCURRENT_SESSIONS_SQL),
 ]
 
 # made-up log lines for the test, good and bad
@@ -118,3 +119,10 @@ def test_funnel_steps_follow_each_other(spark):
     records = spark.createDataFrame([*rows, *rows, ("f", None, "/products/1"), ("a", "2024-03-01 11:00:00", "/products")], "ip string, ts string, request string")
     got = W.purchase_funnel(records.withColumn("ts", records.ts.cast("timestamp_ntz"))).orderBy("day").collect()
     assert [(r.day.day, r.visitors, r.carts, r.checkouts) for r in got] == [(1, 2, 1, 1), (2, 1, 1, 1), (3, 1, 0, 0)]
+
+
+def test_sessions_that_touch_count_together(spark):
+    times = [("2024-03-01 23:59:50", "2024-03-02 00:00:10"), ("2024-03-02 00:00:10", "2024-03-02 00:00:10"), ("2024-03-02 00:00:11", "2024-03-02 00:05:00")]
+    sessions = spark.createDataFrame(times, "a string, b string").select(F.to_timestamp_ntz("a").alias("session_start"), F.to_timestamp_ntz("b").alias("session_end"))
+    assert sorted((str(r.day), r.peak_sessions, str(r.peak_at)) for r in W.peak_sessions(sessions).collect()) == [
+        ("2024-03-01", 1, "2024-03-01 23:59:50"), ("2024-03-02", 2, "2024-03-02 00:00:10")]

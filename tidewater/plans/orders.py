@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.dedupe import one_row_per_key
 from tidewater.operators.running import running_sum
-from tidewater.session import table
+from tidewater.session import run_folder, table
+from tidewater.sinks.files import write_json
 
 ORDER_LINES = "order_lines"
 PRODUCTS = "products"
@@ -133,3 +135,34 @@ SELECT order_id, prod_id, CAST(ordered AS BIGINT) AS ordered, CAST(least(ordered
        CAST(ordered - least(ordered, greatest(stock - before, 0)) AS BIGINT) AS backordered
 FROM a
 """
+
+
+def product_catalog_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with one row per product id, for lookups that must not double an order line."""
+    return one_row_per_key(table(spark, data_dir, PRODUCTS), ["prod_id"])
+
+
+ORDER_DOCUMENT_SCHEMA = ("order_id STRING, lines ARRAY<STRUCT<prod_id: STRING, prod_name: STRING, list_price: INT, unit_price: INT, "
+                         "qty: INT>>, total BIGINT")
+
+
+def order_documents_of(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One nested document per order, its lines named and priced from the catalog.
+
+    Of products listed twice, the highest list price counts, then the first name.
+    """
+    dearest = products.groupBy("prod_id").agg(F.max("list_price").alias("list_price"))
+    catalog = products.join(dearest, ["prod_id", "list_price"]).groupBy("prod_id", "list_price").agg(F.min("prod_name").alias("prod_name"))
+    line = F.struct("prod_id", "prod_name", "list_price", "unit_price", "qty")
+    return (lines.select("order_id", "prod_id", "unit_price", "qty").join(catalog, "prod_id", "left").groupBy("order_id")
+            .agg(F.sort_array(F.collect_list(line)).alias("lines"), F.sum(F.col("unit_price").cast("bigint") * F.col("qty")).alias("total")))
+
+
+def order_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The documents written as JSON lines, one per order, and read back.
+
+    Each run writes a new folder, in ``output`` if given; ``session.latest_run`` names the newest.
+    """
+    path = run_folder(spark, "order_documents", output)
+    write_json(order_documents_of(table(spark, data_dir, ORDER_LINES), table(spark, data_dir, PRODUCTS)), path)
+    return spark.read.schema(ORDER_DOCUMENT_SCHEMA).json(path)

@@ -279,3 +279,43 @@ SELECT question, x AS chi_square, CAST((r - 1) * (c - 1) AS INTEGER) AS degrees,
        CASE WHEN (r - 1) * (c - 1) > 0 THEN sqrt(x / (n * (least(r, c) - 1))) END AS cramers_v
 FROM s
 """
+
+
+# --- publication ---------------------------------------------------------------------------
+
+def _with_group_size(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Add ``_size``, the rows equal in the keys (NULL equals NULL); a large group stays spread over tasks."""
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).select("_size", *[F.col(k).alias(f"_of_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return rows.join(sizes, same).drop(*[f"_of_{k}" for k in keys])
+
+
+def public_release(survey: DataFrame, smallest: int = 5) -> DataFrame:
+    """Submissions without free text and with coarser personal data, nobody in a group of fewer than ``smallest``.
+
+    A group shares country, age group and gender.  Countries of small groups become
+    Other; submissions whose group is still small then are left out.
+    """
+    tens = F.floor(F.col("Age") / 10) * 10
+    ages = F.when(F.col("Age").between(10, 99), F.concat(tens.cast("string"), F.lit("-"), (tens + 9).cast("string")))
+    keys = ("Country", "Gender", "age_group")
+    coarse = survey.distinct().select(F.trim("Country").alias("Country"), recode("Gender").alias("Gender"), ages.alias("age_group"), *QUESTIONS)
+    merged = _with_group_size(coarse, keys).withColumn("Country", F.when(F.col("_size") < smallest, "Other").otherwise(F.col("Country")))
+    return _with_group_size(merged.drop("_size"), keys).where(F.col("_size") >= smallest).drop("_size")
+
+
+def survey_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return public_release(table(spark, data_dir, SURVEY))
+
+
+SURVEY_PUBLIC_RELEASE_SQL = f"""
+WITH c AS (SELECT trim(Country) AS Country,
+                  CASE WHEN regexp_matches(lower(Gender), '^f$|f.m|w.m') THEN 'Female'
+                       WHEN regexp_matches(lower(Gender), '^m$|ma|m.l') THEN 'Male' ELSE 'Unknown' END AS Gender,
+                  CASE WHEN Age BETWEEN 10 AND 99 THEN (Age // 10 * 10) || '-' || (Age // 10 * 10 + 9) END AS age_group, {", ".join(QUESTIONS)}
+           FROM (SELECT DISTINCT * FROM survey_responses)),
+o AS (SELECT * REPLACE (CASE WHEN count(*) OVER (PARTITION BY Country, Gender, age_group) < 5 THEN 'Other' ELSE Country END AS Country) FROM c)
+SELECT * FROM o QUALIFY count(*) OVER (PARTITION BY Country, Gender, age_group) >= 5
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import floor_ntz
@@ -277,3 +277,33 @@ ACCESS_LOG_BROKEN_LINKS_SQL = FULL_RECORDS_CTE.replace(
 SELECT referrer, split_part(request, '?', 1) AS path, count(*) AS hits, count(DISTINCT ip) AS clients
 FROM r WHERE status = 404 AND referrer <> '-' GROUP BY 1, 2
 """
+
+
+def peak_sessions(sessions: DataFrame) -> DataFrame:
+    """Per UTC day the most sessions active in one second, and the first such second.
+
+    Sessions are cut at midnight.  Starts and ends are added up per second before the
+    shuffle, so a day is at most a row per second, however busy it is.
+    """
+    day = F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end")))
+    parts = sessions.select("session_start", "session_end", day.alias("day"))
+    starts = parts.select("day", F.greatest("session_start", F.col("day").cast("timestamp_ntz")).alias("at"), F.lit(1).alias("_n"))
+    ends = (parts.select("day", F.timestamp_add("SECOND", F.lit(1), "session_end").alias("at"), F.lit(-1).alias("_n"))
+            .where(F.to_date("at") == F.col("day")))
+    changes = starts.unionByName(ends).groupBy("day", "at").agg(F.sum("_n").alias("_n"))
+    active = changes.withColumn("_n", F.sum("_n").over(Window.partitionBy("day").orderBy("at")))
+    return active.groupBy("day").agg(F.max("_n").alias("peak_sessions"), F.min_by("at", F.struct(-F.col("_n"), "at")).alias("peak_at"))
+
+
+def access_log_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's peak of client sessions at the same moment."""
+    return peak_sessions(access_log_sessions(spark, data_dir))
+
+
+ACCESS_LOG_CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS ({ACCESS_LOG_SESSIONS_SQL}),
+p AS (SELECT CAST(d AS DATE) AS day, greatest(session_start, d) AS a, least(session_end, d + INTERVAL 86399 SECOND) AS b
+      FROM (SELECT *, unnest(generate_series(date_trunc('day', session_start), date_trunc('day', session_end), INTERVAL 1 DAY)) AS d FROM s)),
+n AS (SELECT x.day, x.a AS moment, count(*) AS n FROM (SELECT DISTINCT day, a FROM p) x JOIN p ON p.day = x.day AND x.a BETWEEN p.a AND p.b GROUP BY 1, 2)
+SELECT day, n AS peak_sessions, moment AS peak_at FROM n QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, moment) = 1
+"""
