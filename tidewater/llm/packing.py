@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,8 @@ END_ID = b"\0\0\0\0"
 WORDS_KEPT = 1_500_000
 TEXTS_AT_ONCE = 64
 BREAK = "\x01"
+#: A run of letters and a run of signs after it, which the tokenizer always takes apart and leaves as they are.
+PLAIN_WORD = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
 
 ISLANDS = 6
 EPOCHS = 3
@@ -58,25 +61,38 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[bytes, bytes] = {}
+        self.runs: dict[bytes, bytes] = {b"": b""}
+
+    def _run(self, run: bytes) -> bytes:
+        if (ids := self.runs.get(run)) is None:
+            ids = self.runs[run] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(run.decode())])
+        return ids
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call, a control character standing between each two."""
+        """Find the ids of new words, from their runs if they are plain.
+
+        The others are encoded in one call, a control character standing between each two.
+        """
         if len(self.words) > WORDS_KEPT:
-            self.words = {}
-        mark = self._ids(BREAK)
-        for word in (w for w in words if BREAK.encode() in w):
-            self.words[word] = self._ids(word.decode()).tobytes()
-        plain = [w for w in words if BREAK.encode() not in w]
-        ids = self._ids(f" {BREAK} ".join(w.decode() for w in plain))
+            self.words, self.runs = {}, {b"": b""}
+        mark, other = self._ids(BREAK), []
+        for word in words:
+            if runs := PLAIN_WORD.fullmatch(word):
+                self.words[word] = self._run(runs[1]) + self._run(runs[2])
+            elif BREAK.encode() in word:
+                self.words[word] = self._ids(word.decode()).tobytes()
+            else:
+                other.append(word)
+        ids = self._ids(f" {BREAK} ".join(w.decode() for w in other))
         ends = np.append(np.flatnonzero(ids == mark[-1]), len(ids) + len(mark) - 1)
-        if len(mark) != 1 or len(ends) != len(plain):
-            self.words.update((w, self._ids(w.decode()).tobytes()) for w in plain)
+        if len(mark) != 1 or len(ends) != len(other):
+            self.words.update((w, self._ids(w.decode()).tobytes()) for w in other)
             return
         begin, raw = 0, ids.tobytes()
-        for word, end in zip(plain, ends.tolist()):
+        for word, end in zip(other, ends.tolist()):
             self.words[word] = raw[4 * begin:4 * end]
             begin = end + 1
 
