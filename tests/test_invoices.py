@@ -125,3 +125,20 @@ def test_reports_written_from_one_load(spark, odd_dir, tmp_path):
     for name, want in I.invoice_reports(typed).items():
         got = spark.read.parquet(paths[name])
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_a_delivery_replaces_its_months_alone(spark):
+    schema = "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate string, UnitPrice float, CustomerID int, Country string"
+
+    def delivery(*lines):
+        return spark.createDataFrame([(no, "s", text, 1, day, 1.0, None, "X") for no, text, day in lines], schema)
+
+    I.load_months(delivery(("1", "", "01-03-2024 9.00"), ("1", "", "01-03-2024 9.00"), ("2", None, "31-03-2024 9.00"),
+                                  ("3", "a\nb", "01-04-2024 9.00"), ("4", "x", None)), "delivery_test")
+    untouched = {r.f for r in spark.table("delivery_test.invoices_by_month").where("InvoiceNo = '1'").selectExpr("_metadata.file_path f").collect()}
+    for _ in range(2):
+        loaded = I.load_months(delivery(("5", "y", "02-04-2024 9.00"), ("6", "z", "no date")), "delivery_test")
+        got = [(r.InvoiceNo, r.Description, r.month and str(r.month)) for r in loaded.collect()]
+        assert sorted(got, key=str) == [("1", "", "2024-03-01"), ("1", "", "2024-03-01"), ("2", None, "2024-03-01"),
+                                        ("5", "y", "2024-04-01"), ("6", "z", None)]
+    assert {r.f for r in loaded.where("InvoiceNo = '1'").selectExpr("_metadata.file_path f").collect()} == untouched

@@ -110,3 +110,31 @@ def test_order_documents_hold_every_line_once(spark, request, which):
     got = {r.order_id: (list(map(tuple, r.lines)), r.total) for r in documents.collect()}
     assert got == {o: (sorted(lines, key=lambda x: (x[0] is not None, x[0] or "", x[3], x[4])), sum(x[3] * x[4] for x in lines))
                    for o, lines in want.items()}
+
+
+def one_edit_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def name_pairs(names):
+    rows = {}
+    for name in names:
+        if name is not None:
+            clean = name.strip(" ").lower()
+            rows[clean] = rows.get(clean, 0) + 1
+    return sorted((a, b, rows[a], rows[b]) for a in rows for b in rows if a < b and one_edit_apart(a, b))
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_name_variants_match_all_pairs(spark, request, which):
+    people = table(spark, request.getfixturevalue(which), P.PEOPLE)
+    assert sorted(map(tuple, P.name_variants(people).collect())) == name_pairs(r.name for r in people.collect())
+
+
+def test_name_variants_of_odd_names(spark):
+    names = ["", " ", "a", "b ", "B", "aa", "aaa", "ba", "ab", "\u00e9a", "ea", "x\U0001f600y", "xy", "x\U0001f601y", "yx", "\ta", None, "z" * 300, "z" * 299]
+    got = P.name_variants(spark.createDataFrame([(n,) for n in names], "name string")).collect()
+    assert sorted(map(tuple, got)) == name_pairs(names)

@@ -136,3 +136,26 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         dist = _cut(dist.join(improved.select("node"), "node", "left_anti").unionByName(improved))
         frontier = improved
     return dist
+
+
+def earliest_arrivals(legs: DataFrame, start: DataFrame, change: int) -> DataFrame:
+    """Earliest time at which each node can be reached over scheduled legs.
+
+    ``legs`` has ``src, dst, departs, arrives`` and ``start`` one row ``node, time``;
+    times are whole numbers.  The first leg leaves at ``time`` or later, each further
+    one at least ``change`` after the arrival before it.  A round looks only at legs
+    that leave improved nodes before the time from which they were known to be
+    caught, so no leg is taken twice.  Returns ``node, time``.
+    """
+    legs = _cut(legs)
+    reached = _cut(start.select("node", "time", F.col("time").alias("ready")))
+    frontier = reached.withColumn("known", F.lit(None).cast("bigint"))
+    while True:
+        caught = (legs.join(frontier, (legs["src"] == frontier["node"]) & (F.col("departs") >= F.col("ready"))
+                            & (F.col("known").isNull() | (F.col("departs") < F.col("known"))))
+                  .groupBy(F.col("dst").alias("node")).agg(F.min("arrives").alias("_time")))
+        frontier = _cut(caught.join(reached, "node", "left").where(F.col("time").isNull() | (F.col("_time") < F.col("time")))
+                        .select("node", F.col("_time").alias("time"), (F.col("_time") + change).alias("ready"), F.col("ready").alias("known")))
+        if frontier.isEmpty():
+            return reached.select("node", "time")
+        reached = _cut(reached.join(frontier.select("node"), "node", "left_anti").unionByName(frontier.drop("known")))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import clock_minutes
 from tidewater.operators.intervals import count_between
+from tidewater.operators.graph import earliest_arrivals
 from tidewater.plans.flights import FLIGHTS, flights_once
+from tidewater.plans.network import busiest_origin
 from tidewater.session import table
 
 MIN_CHANGE, MAX_CHANGE = 45, 180
@@ -45,6 +47,23 @@ def flight_onward_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return onward_connections(table(spark, data_dir, FLIGHTS))
 
 
+def airport_arrivals(flights: DataFrame, change: int = MIN_CHANGE) -> DataFrame:
+    """When a traveller from the busiest origin can be at each airport, changing flights in ``change`` minutes or more.
+
+    They may leave from midnight at the start of the schedule's first day on.
+    """
+    legs = (scheduled_legs(flights).where("DEST is not null")
+            .select(F.col("ORIGIN").alias("src"), F.col("DEST").alias("dst"), "departs", "arrives").distinct())
+    first_day = flights.agg((F.min(F.unix_date("FL_DATE")).cast("bigint") * DAY_MINUTES).alias("time"))
+    start = busiest_origin(flights).join(first_day)
+    return earliest_arrivals(legs, start, change).select(F.col("node").alias("airport"), at_minute(F.col("time")).alias("arrives_at"))
+
+
+def flight_earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest possible arrival at every airport that can be reached from the busiest one."""
+    return airport_arrivals(table(spark, data_dir, FLIGHTS))
+
+
 SCHEDULED_LEGS_CTE = """
 WITH c AS (SELECT DISTINCT id, ORIGIN, DEST, FL_DATE, (CRS_DEP_TIME // 100 % 24) * 60 + CRS_DEP_TIME % 100 AS leaves,
                   (CRS_ARR_TIME // 100 % 24) * 60 + CRS_ARR_TIME % 100 AS lands FROM flight_times),

@@ -18,7 +18,8 @@ from tidewater.operators.layout import cached
 from tidewater.operators.learning import kmeans_segments
 from tidewater.operators.ranking import top_k_per_group
 from tidewater.operators.sketches import group_quantiles
-from tidewater.session import run_folder, table
+from tidewater.session import fresh_folder, run_folder, table
+from tidewater.sinks.catalog import create_database, replace_partitions
 from tidewater.sinks.files import write_single_parquet
 from tidewater.sources.files import INVOICE_RAW_SCHEMA, read_csv_typed
 
@@ -48,6 +49,20 @@ def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_invoices(table(spark, data_dir, INVOICES))
 
 
+def load_months(raw: DataFrame, database: str = "sales_db", table_name: str = "invoices_by_month",
+                location: str | None = None) -> DataFrame:
+    """Load one delivery of raw invoice lines into a table partitioned by month; returns the table.
+
+    A delivery holds whole months: it replaces the table's rows of the months it
+    has lines of, lines without a date forming a month of their own.
+    """
+    spark = raw.sparkSession
+    name = f"`{create_database(spark, database)}`.`{table_name}`"
+    typed = type_invoices(raw).withColumn("month", F.trunc("InvoiceDate", "month"))
+    replace_partitions(typed, name, "month", location=location or fresh_folder(spark, f"{database}.{table_name}"))
+    return spark.table(name)
+
+
 # --- totals --------------------------------------------------------------------------------
 
 def totals(invoices: DataFrame) -> DataFrame:

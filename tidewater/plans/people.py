@@ -46,6 +46,35 @@ def people_birth_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(F.month("birthday").alias("month")).agg(F.count(F.lit(1)).alias("people")))
 
 
+def name_variants(people: DataFrame) -> DataFrame:
+    """Pairs of cleaned names that one inserted, removed or replaced character turns into each other.
+
+    Every name is cut once at each of its characters.  Names that agree but for the
+    cut character, at the same place, differ by a replacement; a cut name that is
+    itself a name, by an insertion.  So the joins yield pairs of the result alone,
+    and no name meets all others.  The cuts of a name take the square of its length.
+    """
+    names = people.where("name is not null").groupBy(F.lower(F.trim("name")).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+    place = F.explode(F.sequence(F.lit(1), F.length("name")))
+    cuts = (names.where("name != ''").select("name", "rows", place.alias("place"))
+            .withColumn("rest", F.concat(F.expr("left(name, place - 1)"), F.expr("substring(name, place + 1)"))))
+    other = cuts.select("place", "rest", F.col("name").alias("other"), F.col("rows").alias("other_rows"))
+    replaced = cuts.join(other, ["place", "rest"]).where("name < other").select("name", "rows", "other", "other_rows")
+    shorter = names.select(F.col("name").alias("rest"), F.col("rows").alias("other_rows"))
+    longer = cuts.select("name", "rows", "rest").distinct()
+    inserted = longer.join(shorter, "rest").select("name", "rows", F.col("rest").alias("other"), "other_rows")
+    first = F.col("name") < F.col("other")
+    return replaced.unionByName(inserted).select(
+        F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"),
+        F.when(first, F.col("rows")).otherwise(F.col("other_rows")).alias("rows_a"),
+        F.when(first, F.col("other_rows")).otherwise(F.col("rows")).alias("rows_b"))
+
+
+def people_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names so alike that one may be a misspelling of the other."""
+    return name_variants(table(spark, data_dir, PEOPLE))
+
+
 BIRTHDAY_CTE = r"""
 WITH parts AS (
   SELECT name, day, month, year,

@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import subfolders
+from tidewater.sinks.files import spread_by_key_size
+
 
 def create_database(spark: SparkSession, name: str) -> str:
     """Create the database if missing; returns its name (the current one is unchanged)."""
@@ -66,3 +70,26 @@ def bucketed_inner_join(left: DataFrame, right: DataFrame, key: str, suffix: str
         *[F.col(f"l.`{c}`").alias(c) for c in lcols],
         *[F.col(f"r.`{c}`").alias(c + suffix if c in lcols else c) for c in rcols],
     )
+
+
+def replace_partitions(df: DataFrame, table: str, key: str, *, location: str, rows_per_file: int = 1_000_000) -> None:
+    """Let ``df`` replace those partitions of ``table`` whose ``key`` values it holds; the others stay.
+
+    The rows are written to the new ``location`` first, then the catalog points the
+    partitions to their new folders.  Nothing is deleted, a failed run leaves the
+    table as it was, and the same rows again change nothing.  The table is made if
+    it doesn't exist.  ``key`` comes last in it and has few values, such as months;
+    a value with many rows is written by several tasks.
+    """
+    spark = df.sparkSession
+    df = df.select(*[F.col(f"`{c}`") for c in df.columns if c != key], F.col(f"`{key}`"))
+    spread_by_key_size(df, [key], rows_per_file).write.mode("errorifexists").partitionBy(key).parquet(location)
+    folders = subfolders(spark, location)
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{key}`) LOCATION '{location}/table'")
+    for folder in folders:
+        value = unquote(folder.rsplit("=", 1)[1]).replace("\\", "\\\\").replace("'", "\\'")
+        literal = "null" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{value}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (`{key}` = {literal}) LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION (`{key}` = {literal}) SET LOCATION '{folder}'")
