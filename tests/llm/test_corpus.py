@@ -64,11 +64,45 @@ def test_targets_fill_up_and_share_the_rest(spark):
     assert found == {"a": 30.0, "b": 300.0, "c": pytest.approx(670.0), None: 0.0}
 
 
-def test_tilt_respects_priors_and_limits(spark):
-    cells = spark.createDataFrame([("a", 1.0, 100, 150.0), ("a", 4.0, 100, 450.0)], "source string, prior double, words bigint, target double")
-    cells = cells.withColumn("target", F.lit(400.0))
-    tilt = math.exp(mixing.tilt(cells).first().tilt)
-    assert 100 * min(3, tilt) + 100 * min(3, 4 * tilt) == pytest.approx(400)
+def test_rates_solve_all_constraints_together(spark):
+    """Against plain coordinate ascent: one multiplier after the other is solved by bisection."""
+    words = np.array([[100, 400, 0], [300, 50, 650], [10, 0, 0], [0, 500, 500]])
+    targets, most, slack = np.array([900.0, 700.0, 30.0, 880.0]), 3, mixing.SLACK
+    rows = [(s, float(t), [c for c in range(3) if w[c]], [int(n) for n in w if n]) for s, t, w in zip(["a", "b", None, "c"], targets, words)]
+    sources = spark.createDataFrame(rows, "source string, target double, classes array<int>, words array<bigint>")
+    found = {(r.source, r["class"]): r.rate for r in mixing.balanced_rates(sources).collect()}
+
+    def solve(excess):
+        low, high = -20.0, 20.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if excess(middle) < 0 else (low, middle)
+        return low
+
+    own, tilt, aims = np.zeros(4), np.zeros(3), words.sum(axis=0)
+    for _ in range(400):
+        for i in range(4):
+            own[i] = solve(lambda x: (words[i] * np.minimum(most, np.exp(x + tilt))).sum() - targets[i] * (1 - 1e-12))
+        for c in range(3):
+            tilt[c] = solve(lambda x: (words[:, c] * np.minimum(most, np.exp(own + x))).sum() + slack * aims[c] * x - aims[c])
+    want = np.minimum(most, np.exp(own[:, None] + tilt))
+    assert len(found) == (words > 0).sum()
+    for i, source in enumerate(["a", "b", None, "c"]):
+        assert sum(words[i, c] * found[source, c] for c in range(3) if words[i, c]) == pytest.approx(targets[i])
+        assert [found[source, c] for c in range(3) if words[i, c]] == pytest.approx([want[i, c] for c in range(3) if words[i, c]], rel=1e-4)
+    assert len({round(found["b", c], 3) for c in range(3)}) == 3
+
+
+def test_mix_keeps_lengths_and_odd_rows(spark, docs):
+    short, long = " ".join(["w"] * 12), " ".join(["w"] * 100)
+    rows = [(i, short if i % 10 else long, "en", "a", 0, "", "") for i in range(1000)] + [(1000 + i, long if i % 10 else short, "en", "b", 0, "", "") for i in range(300)]
+    found = mixing.mix(mixing.identified(spark.createDataFrame(rows, SCHEMA))).toPandas()
+    for size, own in found.groupby("size"):
+        assert own.taken.sum() == pytest.approx(own["size"].sum(), rel=0.03)
+    assert found.groupby("target").rate.nunique().tolist() == [2, 2]
+    odd = mixing.mixed_words(docs).collect()
+    assert len(odd) == docs.count()
+    assert all(r.copies == 1 and r.taken == 0 for r in odd if r.size == 0)
 
 
 def test_mix_meets_targets_and_repeats(spark, empty):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,9 @@ from tidewater.llm.rows import FILE_ID, ROW_ID, identified, saved, word_count
 
 MAX_COPIES = 3
 BLOCK_ROWS = 10_000
+#: A document's class is the binary logarithm of its words, so their number has a bound.
+CLASSES = 40
+SLACK = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0),
@@ -44,38 +47,102 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0),
             .drop("_rank", "_w", "_limit", "_level", "_first"))
 
 
-def tilt(cells: DataFrame, most: float = MAX_COPIES, tolerance: float = 1e-9) -> DataFrame:
-    """Solve the dual of entropy balancing: one multiplier per source.
+def _sources(batch: pd.DataFrame, tilts: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each source's words per class, its rates per class, and the logarithm of its own factor.
 
-    ``cells`` has ``source, prior, words, target``: the words of the documents of
-    one source that share a prior rate.  Among all rates of at most ``most`` that
-    give each source its target words, those closest in relative entropy to the
-    priors are ``least(most, prior * exp(tilt))``.  Newton steps on the logarithm
-    of the dual's gradient run in Spark for all sources at once until every
-    source is within ``tolerance`` of its target.  Returns ``source, tilt``.
+    Given the classes' tilts, one factor per source meets its target: with the
+    classes in falling order of tilt, some first ones are full at ``most`` and the
+    factor fills up the rest.
     """
-    cells = saved(cells, "mix-cells")
-    state = saved(cells.groupBy("source").agg(
-        F.lit(0.0).alias("tilt"), F.max("target").alias("target"),
-        F.log(F.lit(float(most)) / F.min("prior")).alias("top")), "mix-tilt")
-    while True:
-        rate = F.col("prior") * F.exp("tilt")
-        held = (cells.select(F.col("source").alias("_source"), "prior", "words")
-                .join(state, F.col("_source").eqNullSafe(F.col("source")))
-                .groupBy("source", "tilt", "target", "top")
-                .agg(F.sum(F.col("words") * F.least(F.lit(float(most)), rate)).alias("given"),
-                     F.sum(F.when(rate < most, F.col("words") * rate).otherwise(0.0)).alias("slope")))
-        step = F.log(F.col("target") / F.col("given")) * F.col("given") / F.col("slope")
-        aim = (F.when((F.col("target") <= 0) | (F.col("given") <= 0), F.col("tilt"))
-               .when(F.col("slope") > 0, F.least("top", F.round(F.col("tilt") + step, 13)))
-               .when(F.col("given") > F.col("target") * (1 + tolerance), F.col("tilt") - 1.0)
-               .otherwise(F.col("tilt")))
-        off = (F.col("target") > 0) & (F.abs(F.col("given") / F.col("target") - 1) > tolerance)
-        held = saved(held.select("source", aim.alias("tilt"), "target", "top",
-                                 (off & (aim != F.col("tilt"))).alias("moved")), "mix-tilt")
-        state = held.drop("moved")
-        if held.where("moved").isEmpty():
-            return state.select("source", F.when(F.col("target") > 0, F.col("tilt")).alias("tilt"))
+    words = np.zeros((len(batch), CLASSES))
+    for row, classes, held in zip(words, batch["classes"], batch["words"]):
+        row[np.asarray(classes, int)] = held
+    target = batch["target"].to_numpy(float)[:, None]
+    order = np.argsort(-tilts, kind="stable")
+    high, pull = words[:, order], np.exp(tilts[order])
+    left = target - most * (np.cumsum(high, axis=1) - high)
+    rest = np.cumsum((high * pull)[:, ::-1], axis=1)[:, ::-1]
+    fits = (rest > 0) & (left * pull <= most * rest * (1 + 1e-12))
+    first = np.argmax(fits, axis=1)[:, None]
+    own = np.take_along_axis(left, first, 1) / np.where(fits.any(axis=1, keepdims=True), np.take_along_axis(rest, first, 1), 1)
+    own = np.log(np.where(fits.any(axis=1, keepdims=True), own, most / np.exp(tilts.min())))
+    return words, np.minimum(most, np.exp(own + tilts)), own
+
+
+def _dual(tilts: np.ndarray, most: float, total: float):
+    """Sum up value, gradient and curvature of the dual over the sources of each task.
+
+    Each source's part is rounded to a grid on which doubles add up exactly, so the
+    order of tasks and rows changes nothing.
+    """
+    grid = 2.0 ** (np.ceil(np.log2(total)) - 40)
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        value, given, bend = 0.0, np.zeros(CLASSES), np.zeros((CLASSES, CLASSES))
+        for batch in batches:
+            words, rate, own = _sources(batch, tilts, most)
+            slope = np.where(rate < most, words * rate, 0.0)
+            over = np.maximum(0.0, own + tilts - np.log(most))
+            values = (words * (rate + most * over)).sum(axis=1) - batch["target"].to_numpy(float) * own[:, 0]
+            value += np.rint(values / grid).sum()
+            given += np.rint(words * rate / grid).sum(axis=0)
+            total_slope = np.maximum(slope.sum(axis=1), grid)
+            bend[np.diag_indices(CLASSES)] += np.rint(slope / grid).sum(axis=0)
+            for row, weight in zip(slope, total_slope):
+                bend -= np.rint(np.outer(row, row / weight) / grid)
+        yield pd.DataFrame({"place": np.arange(1 + CLASSES + CLASSES ** 2), "part": np.r_[value, given, bend.ravel()] * grid})
+    return sums
+
+
+def class_tilts(sources: DataFrame, most: float = MAX_COPIES, slack: float = SLACK, tolerance: float = 1e-9) -> np.ndarray:
+    """Solve the dual of entropy balancing for all token constraints together.
+
+    ``sources`` has a row per source: ``source, target, classes, words``, its words
+    per class of documents.  Among all rates of at most ``most`` that give each
+    source its target, the solution is closest to 1 in relative entropy while every
+    class keeps the words it has in the corpus.  Rates are
+    ``least(most, exp(source's tilt + class's tilt))``.  Where both can't be met,
+    sources come first: a class may miss its words by ``slack`` times its tilt.
+
+    Newton steps on the classes' tilts, halved until the dual rises, each sum
+    their derivatives over all sources in Spark; the sources' own tilts follow
+    exactly from the classes'.  The driver sees ``CLASSES`` squared numbers.
+    """
+    held = sources.select(F.posexplode(F.arrays_zip("classes", "words"))).groupBy(F.col("col.classes").alias("c")).agg(F.sum("col.words").alias("n"))
+    aims = np.zeros(CLASSES)
+    for row in held.collect():
+        aims[row.c] = row.n
+    tilts, best, step = np.zeros(CLASSES), -np.inf, np.zeros(CLASSES)
+    used = aims > 0
+    while used.any():
+        tried = tilts + step
+        parts = (sources.mapInPandas(_dual(tried, most, aims.sum()), "place int, part double")
+                 .groupBy("place").agg(F.sum("part").alias("part")).orderBy("place").toPandas()["part"].to_numpy())
+        value = aims @ tried - slack / 2 * aims @ tried ** 2 - parts[0]
+        if value < best - 1e-9 * aims.sum() and np.abs(step).max() > tolerance:
+            step = step / 2
+            continue
+        tilts, best = tried, value
+        off = aims - parts[1:1 + CLASSES] - slack * aims * tilts
+        bend = parts[1 + CLASSES:].reshape(CLASSES, CLASSES) + np.diag(slack * aims)
+        step = np.zeros(CLASSES)
+        step[used] = np.linalg.solve(bend[np.ix_(used, used)], off[used])
+        if np.abs(step).max() <= tolerance:
+            break
+    return np.round(tilts, 8)
+
+
+def balanced_rates(sources: DataFrame, most: float = MAX_COPIES) -> DataFrame:
+    """The rate of each class of documents in each source: ``source, class, rate``.  See ``class_tilts``."""
+    tilts = class_tilts(sources, most)
+
+    def rates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            _, rate, _ = _sources(batch, tilts, most)
+            yield pd.DataFrame({"source": batch["source"], "class": batch["classes"],
+                                "rate": [r[np.asarray(c, int)] for r, c in zip(rate, batch["classes"])]})
+    found = sources.mapInPandas(rates, "source string, class array<int>, rate array<double>")
+    return found.select("source", F.explode(F.arrays_zip("class", "rate")).alias("_")).select("source", "_.class", "_.rate")
 
 
 def _round_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -97,7 +164,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), text: str =
         source: str = "source", key: str = "doc_id") -> DataFrame:
     """How many copies of each document bring every source to its target words.
 
-    Rates come from ``tilt``; then blocks of about ``BLOCK_ROWS`` documents of
+    Documents are classed by the binary logarithm of their words.  Rates come from
+    ``balanced_rates``, so that the mix also keeps the corpus's lengths: a source of
+    short texts that is repeated doesn't crowd out long ones.  Then blocks of about ``BLOCK_ROWS`` documents of
     one source are rounded on their own, longest first, so a source ends within
     about its shortest documents of its target and a dominant source spreads over
     many tasks.  Only sizes and ids move.  Equal input gives equal copies.
@@ -107,18 +176,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), text: str =
     with ``size, source_size, target, rate, copies, taken`` and the row identity.
     """
     narrow = saved(docs.select(
-        F.col(FILE_ID), F.col(ROW_ID), F.col(key).alias("doc_id"), F.col(source).alias("source"),
-        word_count(F.col(text)).alias("size")), "mix-sizes")
-    sources = narrow.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                           F.count(F.lit(1)).alias("n_docs"))
+        F.col(FILE_ID), F.col(ROW_ID), F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
+        word_count(F.col(text)).alias("size")).withColumn("class", F.length(F.bin("size")) - 1), "mix-sizes")
+    cells = narrow.groupBy("source", "class").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
+    sources = cells.groupBy("source").agg(F.sum("words").alias("source_size"), F.sum("n").alias("n_docs"),
+                                          F.array_sort(F.collect_list(F.struct("class", "words"))).alias("cells"))
     sources = saved(source_targets(sources, weights), "mix-targets")
-    tilts = tilt(sources.select("source", F.lit(1.0).alias("prior"), F.col("source_size").alias("words"),
-                                "target"))
-    plan = saved(sources.join(tilts.withColumnRenamed("source", "_s"),
-                              F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-                 .withColumnRenamed("source", "_source"), "mix-plan")
-    rated = (narrow.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("rate", F.least(F.lit(float(MAX_COPIES)), F.coalesce(F.exp("tilt"), F.lit(0.0))))
+    rates = balanced_rates(sources.where("source_size > 0").select(
+        "source", "target", F.col("cells.class").alias("classes"), F.col("cells.words").alias("words")))
+    plan = saved(sources.select("*", F.explode("cells.class").alias("class")).drop("cells")
+                 .join(rates.select(F.col("source").alias("_s"), F.col("class").alias("_c"), "rate"),
+                       F.col("source").eqNullSafe(F.col("_s")) & (F.col("class") == F.col("_c")), "left")
+                 .select(F.col("source").alias("_source"), F.col("class").alias("_class"), "source_size", "n_docs", "target", "rate"), "mix-plan")
+    rated = (narrow.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("class") == F.col("_class")))
              .withColumn("rate", F.when(F.col("size") > 0, F.col("rate")).otherwise(1.0))
              .withColumn("_spread", F.xxhash64("doc_id", "size"))
              .withColumn("_block", F.pmod("_spread", F.ceil(F.col("n_docs") / BLOCK_ROWS)))
