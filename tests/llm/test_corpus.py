@@ -304,3 +304,22 @@ def test_odd_numbers_and_texts_without_spaces_are_searched():
     field = personal_data.Field({}, np.log(np.full(5, 0.2)), np.zeros((5, 5)), np.zeros((5, 5)))
     base, more = personal_data.find_personal_data(text, field)
     assert [(k, text[a:b][-9:]) for k, a, b in base] == [("email", "b.example"), ("ip", "01.2.3.4"[-9:].rjust(9, "0"))] and not more
+
+
+def test_field_finds_numbers_written_without_their_prefix(spark, empty):
+    """Made-up phone numbers; some repeat without the ``+`` that the pattern needs, among numbers of other forms."""
+    rng = random.Random(5)
+    rows, hidden = [], {}
+    for i in range(400):
+        area, last = rng.randrange(200, 999), rng.randrange(1000, 9999)
+        text = f"order {rng.randrange(10**5)} of 2024-0{rng.randrange(1, 9)}-11: call +1 ({area}) 555-{last} now"
+        if i % 8 == 0:
+            text += f", item {rng.randrange(10**4)}; or again "
+            hidden[i] = f"phone:{len(text)}:{len(text) + 14}"
+            text += f"({area}) 555-{last} later"
+        rows.append((i, text, None, None, 0, None, None))
+    found = {r.doc_id: r for r in personal_data.document_personal_data(spark.createDataFrame(rows + rows[:1], SCHEMA)).collect()}
+    assert all(r.n_phone == 1 and r.n_email + r.n_ip + r.n_card == 0 for r in found.values())
+    assert all(len(r.spans.split(",")) == 1 for i, r in found.items() if i not in hidden)
+    assert sum(span in found[i].spans.split(",") for i, span in hidden.items()) >= 0.9 * len(hidden)
+    assert personal_data.document_personal_data(empty).count() == 0

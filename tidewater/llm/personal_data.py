@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,8 +13,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import saved
-
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -23,10 +22,15 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A match starts after white space only, so that time grows with the text where nothing has a digit.
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+#: What a span that the field adds must look like at least, beside being valid.
+FORMS = {"email": re.compile("@"), "ip": re.compile(rf"\A{IP.pattern}\Z"), "card": re.compile(r"\A[0-9 .-]+\Z"),
+         "phone": re.compile(r"\A[+(0-9][ ()./0-9-]+\Z")}
 RUNS = re.compile(r"[0-9]+|[^\W\d_]+")
 EDGES = " \t\n,;:.!?\"'<>[]{}"
-MOST_SHAPES = 50_000
-LEAST_SEEN = 5
+#: Token shapes share this many hash buckets, so their counts have a bound however many shapes a corpus has.
+SHAPES = 1 << 16
+#: Numbers whose last digits agree are taken for one number, written with or without its prefix.
+LAST_DIGITS = 7
 CERTAIN = 0.9
 SETTLED = 1e-3
 
@@ -65,12 +69,30 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _shape(word: str) -> int:
+    """The bucket of the token's form: its signs, the lengths of its numbers and the places of its letters."""
+    form = RUNS.sub(lambda r: f"d{min(len(r[0]), 20)}" if r[0][0].isdecimal() else "a", word)
+    return zlib.crc32(form.encode("utf-8", "replace")) % SHAPES
+
+
+def _key(word: str) -> str:
+    """Equal for similar tokens: the name before an ``@``, the last digits of a number, or all letters and digits.
+
+    Short numbers say little, so they are similar only with the same signs.
+    """
+    name, at, _ = word.partition("@")
+    own = "".join(RUNS.findall((name if at and name else word).lower()))
+    if own.isdecimal():
+        return own[-LAST_DIGITS:] if len(own) >= LAST_DIGITS else word
+    return own or word
+
+
 @dataclass
 class Tokens:
     """The tokens of one text with a digit or an ``@``: trimmed places, shapes, keys and pattern labels."""
 
     places: list[tuple[int, int]]
-    shapes: list[str]
+    shapes: list[int]
     keys: list[str]
     labels: np.ndarray
     next_to: np.ndarray
@@ -85,8 +107,8 @@ class Tokens:
             if start < end:
                 word = text[start:end]
                 places.append((start, end))
-                shapes.append(RUNS.sub(lambda r: f"d{min(len(r[0]), 20)}" if r[0][0].isdecimal() else "a", word[:80])[:40])
-                keys.append("".join(RUNS.findall(word.lower())) or word)
+                shapes.append(_shape(word))
+                keys.append(_key(word))
         labels = np.zeros(len(places), np.int64)
         ordered, first = sorted((a, b, KINDS.index(k) + 1) for k, a, b in spans), 0
         for i, (start, end) in enumerate(places):
@@ -98,7 +120,7 @@ class Tokens:
         return cls(places, shapes, keys, labels, np.flatnonzero(gaps <= 2))
 
     def repeats(self) -> tuple[np.ndarray, np.ndarray]:
-        """Skip edges: each token and the one before it with the same letters and digits."""
+        """Skip edges: each token and the last similar one before it."""
         last: dict[str, int] = {}
         pairs = []
         for i, key in enumerate(self.keys):
@@ -113,7 +135,7 @@ class Tokens:
 class Field:
     """Log potentials: of each token shape, of neighbours and of repeated tokens."""
 
-    shapes: dict[str, np.ndarray]
+    shapes: dict[int, np.ndarray]
     other: np.ndarray
     neighbours: np.ndarray
     repeats: np.ndarray
@@ -123,7 +145,7 @@ class Field:
         """Estimate each potential from its own counts (piecewise training), smoothed."""
         size = len(LABELS)
         pairs = {"next": np.full((size, size), 0.5), "again": np.full((size, size), 0.5)}
-        shapes: dict[str, np.ndarray] = {}
+        shapes: dict[int, np.ndarray] = {}
         total = np.full(size, 0.5)
         for part, shape, label, n in counts[["part", "shape", "label", "n"]].itertuples(index=False):
             if part == "shape":
@@ -164,32 +186,38 @@ class Field:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count labels by shape, neighbour and repeat.
+
+    A token without a match that is similar to a matched one may be what the
+    patterns miss.  Its label is unknown, so it teaches the field nothing.
+    """
     size = len(LABELS)
     for batch in batches:
-        counts: dict[tuple[str, str, int], int] = {}
+        counts: dict[tuple[str, int, int], int] = {}
         for text in batch["text"]:
             tokens = Tokens.of(text, pattern_spans(text))
+            labels = tokens.labels
+            matched = {k for k, x in zip(tokens.keys, labels) if x}
+            sure = np.array([x > 0 or k not in matched for k, x in zip(tokens.keys, labels)], bool)
             old, new = tokens.repeats()
-            labels, nxt = tokens.labels, tokens.next_to
-            for entry in (*(("shape", s, x) for s, x in zip(tokens.shapes, labels.tolist())),
-                          *(("next", "", x) for x in (labels[nxt] * size + labels[nxt + 1]).tolist()),
-                          *(("again", "", x) for x in (labels[old] * size + labels[new]).tolist())):
+            both = sure[old] & sure[new]
+            old, new = old[both], new[both]
+            nxt = tokens.next_to[sure[tokens.next_to] & sure[tokens.next_to + 1]]
+            for entry in (*(("shape", s, x) for s, x, known in zip(tokens.shapes, labels.tolist(), sure) if known),
+                          *(("next", 0, x) for x in (labels[nxt] * size + labels[nxt + 1]).tolist()),
+                          *(("again", 0, x) for x in (labels[old] * size + labels[new]).tolist())):
                 counts[entry] = counts.get(entry, 0) + 1
         yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["part", "shape", "label", "n"])
 
 
-def learn_field(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> Field:
+def learn_field(docs: DataFrame) -> Field:
     """Potentials from all texts, with the patterns' matches as labels.
 
-    Counts are added up in Spark.  Only the ``most_shapes`` commonest shapes seen
-    at least ``LEAST_SEEN`` times get potentials of their own.
+    Counts are added up in Spark; the driver sees at most one for each label of each of the ``SHAPES`` buckets.
     """
-    counts = saved(docs.where(F.col("text").rlike("[0-9@]")).select("text")
-                   .mapInPandas(_count, "part string, shape string, label int, n bigint")
-                   .groupBy("part", "shape", "label").agg(F.sum("n").alias("n")), "token-shapes")
-    common = (counts.groupBy("part", "shape").agg(F.sum("n").alias("_n")).where((F.col("_n") >= LEAST_SEEN) | (F.col("part") != "shape"))
-              .orderBy(F.col("part") == "shape", F.col("_n").desc(), "shape").limit(most_shapes + 2))
-    return Field.of(counts.join(common, ["part", "shape"]).toPandas())
+    counts = (docs.where(F.col("text").rlike("[0-9@]")).select("text").mapInPandas(_count, "part string, shape int, label int, n bigint")
+              .groupBy("part", "shape", "label").agg(F.sum("n").alias("n")))
+    return Field.of(counts.toPandas())
 
 
 def find_personal_data(text: str, field: Field) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -208,7 +236,7 @@ def find_personal_data(text: str, field: Field) -> tuple[list[tuple[str, int, in
             if label[i]:
                 kind, start, end = LABELS[label[i]], tokens.places[i][0], tokens.places[last][1]
                 found = text[start:end]
-                if (kind != "ip" or IP.fullmatch(found)) and (kind != "email" or "@" in found) and valid(kind, found):
+                if FORMS[kind].search(found) and valid(kind, found):
                     more.append((kind, start, end))
             i = last + 1
     return base, more
@@ -237,7 +265,7 @@ def document_personal_data(docs: DataFrame) -> DataFrame:
     Counts of the patterns' valid matches, ``base_sha256`` over them, and
     ``spans``: ``kind:start:end`` in code points for these and for what the field
     adds.  The field labels tokens with digits or an ``@``; neighbours, and distant
-    tokens with the same letters and digits, pull each other's labels together.
+    tokens that are similar, such as one number with and without its prefix, pull each other's labels together.
     NULL and empty texts have no spans; repeated rows are each reported.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_field(docs))
