@@ -93,6 +93,18 @@ def test_rates_solve_all_constraints_together(spark):
     assert len({round(found["b", c], 3) for c in range(3)}) == 3
 
 
+def test_rates_settle_with_rare_classes(spark, monkeypatch):
+    """One class holds a millionth of the words, another only full sources."""
+    rows = [("a", 3e6, [1, 9], [3, 999_997]), ("b", 1e6, [2, 9], [1, 2_999_999]), ("c", 6e5, [3], [200_000])]
+    steps, plain = [], mixing._derivatives
+    monkeypatch.setattr(mixing, "_derivatives", lambda *a: steps.append(0) or plain(*a))
+    sources = spark.createDataFrame(rows, "source string, target double, classes array<int>, words array<bigint>")
+    found = {(r.source, r["class"]): r.rate for r in mixing.balanced_rates(sources).collect()}
+    assert len(steps) < 30
+    assert found["a", 9] == pytest.approx(3) and found["c", 3] == pytest.approx(3)
+    assert found["b", 2] + 2_999_999 * found["b", 9] == pytest.approx(1e6)
+
+
 def test_mix_keeps_lengths_and_odd_rows(spark, docs):
     short, long = " ".join(["w"] * 12), " ".join(["w"] * 100)
     rows = [(i, short if i % 10 else long, "en", "a", 0, "", "") for i in range(1000)] + [(1000 + i, long if i % 10 else short, "en", "b", 0, "", "") for i in range(300)]

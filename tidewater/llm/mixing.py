@@ -69,32 +69,28 @@ def _sources(batch: pd.DataFrame, tilts: np.ndarray, most: float) -> tuple[np.nd
     return words, np.minimum(most, np.exp(own + tilts)), own
 
 
-def _dual(tilts: np.ndarray, most: float, total: float):
-    """Sum up value, gradient and curvature of the dual over the sources of each task.
+def _derivatives(tilts: np.ndarray, most: float, aims: np.ndarray):
+    """Sum up the words given to each class and the dual's curvature over the sources of each task.
 
     Each source's part is rounded to a grid on which doubles add up exactly, so the
     order of tasks and rows changes nothing.
     """
-    grid = 2.0 ** (np.ceil(np.log2(total)) - 40)
+    grid = 2.0 ** (np.ceil(np.log2(np.maximum(aims, 1))) - 50)
+    grids = np.minimum(grid[:, None], grid)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        value, given, bend = 0.0, np.zeros(CLASSES), np.zeros((CLASSES, CLASSES))
+        given, bend = np.zeros(CLASSES), np.zeros((CLASSES, CLASSES))
         for batch in batches:
-            words, rate, own = _sources(batch, tilts, most)
-            slope = np.where(rate < most, words * rate, 0.0)
-            over = np.maximum(0.0, own + tilts - np.log(most))
-            values = (words * (rate + most * over)).sum(axis=1) - batch["target"].to_numpy(float) * own[:, 0]
-            value += np.rint(values / grid).sum()
+            words, rate, _ = _sources(batch, tilts, most)
             given += np.rint(words * rate / grid).sum(axis=0)
-            total_slope = np.maximum(slope.sum(axis=1), grid)
-            bend[np.diag_indices(CLASSES)] += np.rint(slope / grid).sum(axis=0)
-            for row, weight in zip(slope, total_slope):
-                bend -= np.rint(np.outer(row, row / weight) / grid)
-        yield pd.DataFrame({"place": np.arange(1 + CLASSES + CLASSES ** 2), "part": np.r_[value, given, bend.ravel()] * grid})
+            for slope in np.where(rate < most, words * rate, 0.0):
+                own = np.diag(slope) - np.outer(slope, slope) / max(slope.sum(), 1e-300)
+                bend += np.rint(own / grids)
+        yield pd.DataFrame({"place": np.arange(CLASSES + CLASSES ** 2), "part": np.r_[given * grid, (bend * grids).ravel()]})
     return sums
 
 
-def class_tilts(sources: DataFrame, most: float = MAX_COPIES, slack: float = SLACK, tolerance: float = 1e-9) -> np.ndarray:
+def class_tilts(sources: DataFrame, most: float = MAX_COPIES, slack: float = SLACK, tolerance: float = 1e-6) -> np.ndarray:
     """Solve the dual of entropy balancing for all token constraints together.
 
     ``sources`` has a row per source: ``source, target, classes, words``, its words
@@ -104,32 +100,32 @@ def class_tilts(sources: DataFrame, most: float = MAX_COPIES, slack: float = SLA
     ``least(most, exp(source's tilt + class's tilt))``.  Where both can't be met,
     sources come first: a class may miss its words by ``slack`` times its tilt.
 
-    Newton steps on the classes' tilts, halved until the dual rises, each sum
-    their derivatives over all sources in Spark; the sources' own tilts follow
-    exactly from the classes'.  The driver sees ``CLASSES`` squared numbers.
+    Each Newton step on the classes' tilts sums the derivatives over all sources in
+    Spark; the sources' own tilts follow exactly from the classes'.  A step that
+    leads past the top of the concave dual is halved.  The driver sees about
+    ``CLASSES`` squared numbers a step.
     """
-    held = sources.select(F.posexplode(F.arrays_zip("classes", "words"))).groupBy(F.col("col.classes").alias("c")).agg(F.sum("col.words").alias("n"))
+    held = sources.select(F.explode(F.arrays_zip("classes", "words")).alias("_")).groupBy("_.classes").agg(F.sum("_.words").alias("n"))
     aims = np.zeros(CLASSES)
-    for row in held.collect():
-        aims[row.c] = row.n
-    tilts, best, step = np.zeros(CLASSES), -np.inf, np.zeros(CLASSES)
-    used = aims > 0
-    while used.any():
+    for c, n in held.collect():
+        aims[c] = n
+    used = np.flatnonzero(aims)
+    tilts, step, rise = np.zeros(CLASSES), np.zeros(CLASSES), 0.0
+    while len(used):
         tried = tilts + step
-        parts = (sources.mapInPandas(_dual(tried, most, aims.sum()), "place int, part double")
+        parts = (sources.mapInPandas(_derivatives(tried, most, aims), "place int, part double")
                  .groupBy("place").agg(F.sum("part").alias("part")).orderBy("place").toPandas()["part"].to_numpy())
-        value = aims @ tried - slack / 2 * aims @ tried ** 2 - parts[0]
-        if value < best - 1e-9 * aims.sum() and np.abs(step).max() > tolerance:
-            step = step / 2
+        off = aims - parts[:CLASSES] - slack * aims * tried
+        if off @ step < -0.01 * rise and np.abs(step).max() > tolerance:
+            step, rise = step / 2, rise / 2
             continue
-        tilts, best = tried, value
-        off = aims - parts[1:1 + CLASSES] - slack * aims * tilts
-        bend = parts[1 + CLASSES:].reshape(CLASSES, CLASSES) + np.diag(slack * aims)
-        step = np.zeros(CLASSES)
+        bend = parts[CLASSES:].reshape(CLASSES, CLASSES) + np.diag(slack * aims)
+        tilts, step = tried, np.zeros(CLASSES)
         step[used] = np.linalg.solve(bend[np.ix_(used, used)], off[used])
+        rise = off @ step
         if np.abs(step).max() <= tolerance:
             break
-    return np.round(tilts, 8)
+    return np.round(tilts + step, 8)
 
 
 def balanced_rates(sources: DataFrame, most: float = MAX_COPIES) -> DataFrame:
