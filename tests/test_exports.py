@@ -75,6 +75,15 @@ def test_bucketed_merge_without_shuffle(spark, odd_dir):
     assert_same_rows(joined, odd_dir, X.FLIGHT_BUCKETED_MERGE_SQL)
 
 
+def test_bucketed_merge_of_large_tables_has_small_tasks(spark, odd_dir):
+    rows = table(spark, odd_dir, X.FLIGHTS).count() + table(spark, odd_dir, X.ACTUALS).count()
+    joined = X.flight_bucketed_merge(spark, odd_dir, database="sliced_db", rows_per_task=-(-rows // 6))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+    assert joined.rdd.getNumPartitions() == 6
+    assert_same_rows(joined, odd_dir, X.FLIGHT_BUCKETED_MERGE_SQL)
+
+
 def test_avro_round_trip(spark, odd_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="avro-"), "c")
     back = FL.flight_cancellations(spark, odd_dir, output=out)

@@ -6,6 +6,8 @@ caller names) and returns what it wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tidewater.sources.files import EXACT_TEXT, FLIGHT_FILE_DATE_FORMAT, FLIGHT_
 
 FLIGHTS = "flight_times"
 ACTUALS = "flight_actuals"
+# Rows of both tables that one task of a bucketed join sorts
+ROWS_PER_JOIN_TASK = 3_000_000
+SLICE = "_slice"
 # The flight table's columns as stored, with the flight id first
 FLIGHT_TABLE_SCHEMA = "id BIGINT, " + FLIGHT_FILE_SCHEMA
 # Text may hold line breaks, which makes each file one reading task, so tables are written as many files
@@ -59,20 +64,30 @@ def flight_sorted_bucket_table(spark: SparkSession, data_dir: str, database: str
 
 
 def flight_bucketed_merge(spark: SparkSession, data_dir: str, database: str = "flight_db",
-                          buckets: int = 2) -> DataFrame:
+                          buckets: int = 2, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
     """Flights and their reports saved in ``buckets`` buckets on id, then joined bucket to bucket.
 
     Both tables share the bucket count and key, so the sort-merge join reads
-    matching buckets side by side with no exchange on either input.
+    matching buckets side by side with no exchange on either input.  Tables with
+    more than ``rows_per_task`` rows a bucket are partitioned by slices of the ids,
+    column ``_slice``, and joined slice by slice: a task sorts one bucket of one
+    slice, so its memory doesn't grow with the tables.
     """
     create_database(spark, database)
     left = f"`{database}`.`flight_times_bucketed`"
     right = f"`{database}`.`flight_actuals_bucketed`"
-    save_bucketed_table(table(spark, data_dir, FLIGHTS), left, buckets, ["id"],
-                        location=fresh_folder(spark, f"{database}.flight_times_bucketed"))
-    save_bucketed_table(table(spark, data_dir, ACTUALS), right, buckets, ["id"],
-                        location=fresh_folder(spark, f"{database}.flight_actuals_bucketed"))
-    return bucketed_inner_join(spark.table(left), spark.table(right), "id", suffix="_r")
+    flights, actuals = table(spark, data_dir, FLIGHTS), table(spark, data_dir, ACTUALS)
+    slices = max(1, -(-(flights.count() + actuals.count()) // (buckets * rows_per_task)))
+    for rows, name in ((flights, left), (actuals, right)):
+        if slices > 1:
+            rows = rows.withColumn(SLICE, F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
+        save_bucketed_table(rows, name, buckets, ["id"], partition_keys=[SLICE] if slices > 1 else [],
+                            location=fresh_folder(spark, f"{database}.{name.split('`')[3]}"))
+    if slices == 1:
+        return bucketed_inner_join(spark.table(left), spark.table(right), "id", suffix="_r")
+    parts = [[spark.table(name).where(F.col(SLICE) == i).drop(SLICE) for name in (left, right)] for i in range(slices)]
+    # A union of results partitioned alike would join all slices of a bucket in one task; coalesce only forgets how they are partitioned
+    return reduce(DataFrame.unionAll, [bucketed_inner_join(*part, "id", suffix="_r").coalesce(buckets + 1) for part in parts])
 
 
 FLIGHT_BUCKETED_MERGE_SQL = """

@@ -28,7 +28,7 @@ def create_database(spark: SparkSession, name: str) -> str:
 
 
 def save_bucketed_table(df: DataFrame, table: str, buckets: int, keys: Sequence[str], *,
-                        location: str, sort_keys: Sequence[str] | None = None,
+                        location: str, sort_keys: Sequence[str] | None = None, partition_keys: Sequence[str] = (),
                         fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Save ``df`` as ``table`` at the new ``location`` in ``buckets`` buckets on ``keys``.
 
@@ -38,12 +38,15 @@ def save_bucketed_table(df: DataFrame, table: str, buckets: int, keys: Sequence[
 
     Every task that holds rows writes one file per bucket, without a shuffle, so
     the number of buckets doesn't limit the writers.  All of a key's rows land in
-    one bucket.  ``sort_keys`` sorts each bucket file.
+    one bucket.  ``sort_keys`` sorts each bucket file.  With ``partition_keys``, every
+    partition has its own buckets, and they come last among the columns.
     """
     spark = df.sparkSession
     tag = f"_{uuid.uuid4().hex[:8]}"
     written = f"{table[:-1]}{tag}`" if table.endswith("`") else table + tag
     writer = (df.write.format(fmt).mode("errorifexists").option("path", location).bucketBy(buckets, *keys))
+    if partition_keys:
+        writer = writer.partitionBy(*partition_keys)
     if sort_keys:
         writer = writer.sortBy(*sort_keys)
     for k, v in (options or {}).items():
