@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import assert_same_rows
+from tidewater.operators import graph
 from tidewater.plans import network as N
 from tidewater.session import table
 
@@ -77,3 +78,15 @@ def test_components_law(spark, odd_dir):
     comp = {r.airport: r.component for r in N.flight_route_components(spark, odd_dir).collect()}
     f = table(spark, odd_dir, N.FLIGHTS).where("DEST IS NOT NULL").select("ORIGIN", "DEST").distinct().collect()
     assert all(comp[r.ORIGIN] == comp[r.DEST] for r in f)
+
+
+def test_components_of_a_long_path_take_few_rounds(spark, monkeypatch):
+    tables, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: tables.append(cut(df)) or tables[-1])
+    edges = [(i, i + 1) for i in range(120) if i != 70] + [(200 + i, 205) for i in range(50)] + [(300, 300)]
+    found = graph.connected_components(spark.createDataFrame([(i,) for i in range(301)], "node int"),
+                                       spark.createDataFrame(edges, "src int, dst int"))
+    want = {i: 0 if i <= 70 else 71 if i <= 120 else 200 if 200 <= i < 250 else i for i in range(301)}
+    assert {r.node: r.component for r in found.collect()} == want
+    assert len(tables) < 40
+    assert sum(t.count() for t in tables if t.columns == ["src", "dst"]) < 3 * len(edges)

@@ -59,26 +59,33 @@ def bfs_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components labelled by their least node in binary order.
 
-    Label propagation: each round every node takes the least label among
-    itself and its neighbours; it stops when no label changes.
+    Contraction: each round every node goes into the first one among itself and
+    its neighbours, in the order of their hashes.  Only edges between what is left
+    go on to the next round, so all rounds together look at little more than the
+    edges themselves, and a long path takes few rounds.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    both = _cut(both)
-    labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    while True:
-        offered = (both.join(labels, both["src"] == labels["node"])
-                   .select(both["dst"].alias("node"), labels["component"]))
-        new = (labels.unionByName(offered).groupBy("node")
-               .agg(F.min("component").alias("component")))
-        new = _cut(new)
-        changed = (new.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .where(F.col("component") != F.col("_old")))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
+    def place(column: str):
+        return F.struct(F.xxhash64(column).alias("place"), F.col(column).alias("node"))
+
+    left = _cut(edges.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    steps = []
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy(F.col("src").alias("node")).agg(F.min(place("dst")).alias("_first"))
+        steps.append(_cut(first.select("node", F.least("_first", place("node"))["node"].alias("into"))))
+        ends = [steps[-1].toDF(end, f"_{end}") for end in ("src", "dst")]
+        left = _cut(left.join(ends[0], "src").join(ends[1], "dst").where("_src <> _dst")
+                    .select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst")).distinct())
+    nodes = nodes.select("node").distinct()
+    if not steps:
+        return _cut(nodes.withColumn("component", F.col("node")))
+    found = steps.pop()
+    while steps:
+        found = _cut(steps.pop().join(found.toDF("into", "_last"), "into", "left")
+                     .select("node", F.coalesce("_last", "into").alias("into")))
+    least = found.groupBy("into").agg(F.min("node").alias("component"))
+    return _cut(nodes.join(found.join(least, "into").select("node", "component"), "node", "left")
+                .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
