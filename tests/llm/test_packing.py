@@ -42,6 +42,22 @@ def test_every_id_has_one_place(spark, tokenizer):
     assert len(end) <= -(-sum(end.values()) // SIZE) + 1
 
 
+def test_words_with_accents_get_the_ids_of_the_whole_text(tokenizer, monkeypatch):
+    """Words of Latin letters are found from their runs, all words as the tokenizer would."""
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    encoded, ids = [], tokens._ids
+    monkeypatch.setattr(tokens, "_ids", lambda text: encoded.append(text) or ids(text))
+    tokens.encode(["Größe, naïve Señor... cañón"])
+    assert set(encoded) <= {"", packing.BREAK}
+
+    rng = random.Random(5)
+    # Made-up words of letters that change with case or with an accent after them
+    texts = [" ".join("".join(rng.choices("aJjHhTeEßÿÀéÉ÷×ø'.,7\u030c\u0331\u0301ΣσİI" if i % 2 else "aJeEßÿàéÉ÷×ø'.,7", k=rng.randint(1, 6)))
+                      for _ in range(40)) for i in range(60)]
+    tokenizer.encode_special_tokens = True
+    assert tokens.encode(texts) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_no_documents_need_no_sequences(spark):
     assert packing.packed_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 

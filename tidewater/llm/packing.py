@@ -22,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,10 +34,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = b"\0\0\0\0"
 WORDS_KEPT = 1_500_000
-TEXTS_AT_ONCE = 64
+BYTES_AT_ONCE = 1 << 20
 BREAK = "\x01"
-#: A run of letters and a run of signs after it, which the tokenizer always takes apart and leaves as they are.
-PLAIN_WORD = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+#: A run of Latin letters and a run of signs after it, which the tokenizer always takes apart and leaves as they are.
+PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
+#: The first bytes of accents that stand alone and may join the letter before them.
+LOOSE_ACCENTS = b"\xcc", b"\xcd"
+#: Byte-level tokenizers have a printable character for every byte; other bytes than these are numbered from 256.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 ISLANDS = 6
 EPOCHS = 3
@@ -50,6 +56,11 @@ Plan = Counter[tuple[int, ...]]
 
 # --- token ids -----------------------------------------------------------------------------
 
+def _lower(text: bytes) -> bytes:
+    """A-Z in lower case, unless an accent could then join a letter that it doesn't join in upper case."""
+    return text if any(a in text for a in LOOSE_ACCENTS) else text.lower()
+
+
 class WordTokens:
     """Token ids of texts, found once per word.
 
@@ -61,27 +72,27 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[bytes, bytes] = {}
-        self.runs: dict[bytes, bytes] = {b"": b""}
+        self.runs: dict[bytes, bytes] = {}
 
     def _run(self, run: bytes) -> bytes:
         if (ids := self.runs.get(run)) is None:
-            ids = self.runs[run] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(run.decode())])
+            text = run.decode() if run.isascii() else run.decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = self.runs[run] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(text)])
         return ids
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Find the ids of new words, from their runs if they are plain.
 
         The others are encoded in one call, a control character standing between each two.
         """
-        if len(self.words) > WORDS_KEPT:
-            self.words, self.runs = {}, {b"": b""}
         mark, other = self._ids(BREAK), []
         for word in words:
             if runs := PLAIN_WORD.fullmatch(word):
-                self.words[word] = self._run(runs[1]) + self._run(runs[2])
+                letters, signs = runs.groups()
+                self.words[word] = self._run(letters) + self._run(signs) if signs else self._run(letters)
             elif BREAK.encode() in word:
                 self.words[word] = self._ids(word.decode()).tobytes()
             else:
@@ -97,13 +108,13 @@ class WordTokens:
             begin = end + 1
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t.lower() if t.isascii() else t).encode().split() if t else [] for t in texts]
-        wanted = {w for words in split for w in words}
-        if new := [w for w in wanted if w not in self.words]:
-            self._learn(new)
-            if missing := [w for w in wanted if w not in self.words]:
-                self._learn(missing)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = [_lower(t.encode()).split() if t else [] for t in texts]
+        wanted = set().union(*split)
+        if len(self.words) > WORDS_KEPT:
+            self.words, self.runs = {}, {}
+        self._learn(wanted.difference(self.words))
+        own = {w: self.words[w] for w in wanted}
+        return [b"".join(map(own.__getitem__, words)) for words in split]
 
 
 @lru_cache(1)
@@ -117,8 +128,9 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part, rows = batch.slice(at, TEXTS_AT_ONCE), []
+            held = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+            for at in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(held)) + 1) if len(batch) else ():
+                part, rows = batch.slice(at[0], len(at)), []
                 for doc, ids in zip(part["doc_id"].to_pylist(), tokens.encode(part["text"].to_pylist())):
                     ids += END_ID
                     rows += [(doc, i, i * size, len(x) // 4, zlib.crc32(x)) for i, x in enumerate(
